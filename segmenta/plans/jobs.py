@@ -387,3 +387,106 @@ def buyer_segment_profile(spark, source_dir, day=RUN_DAY):
     model = _model(spark, source_dir)
     buyers = pur.high_value_buyers(model.sources.retargeting_events, shift(day, -1))
     return rep.buyer_segment_profile(model.profiles(day), buyers)
+
+
+# ---- pairs, sketches and models ---------------------------------------------------------
+
+def segment_cooccurrence(spark, source_dir, day=RUN_DAY, min_devices=50):
+    from segmenta.operators.cooccurrence import segment_cooccurrence as cooccurrence
+
+    return cooccurrence(_model(spark, source_dir).profiles(day), min_devices)
+
+
+def audience_overlap(spark, source_dir, day=RUN_DAY):
+    from segmenta.operators.cooccurrence import audience_overlap as overlap
+
+    return overlap(_model(spark, source_dir).members(day))
+
+
+def approx_segment_reach(spark, source_dir, day=RUN_DAY):
+    from segmenta.operators import sketches
+
+    return sketches.approx_segment_reach(_model(spark, source_dir).profiles(day))
+
+
+def approx_audience_sizes(spark, source_dir, day=RUN_DAY):
+    from segmenta.operators import sketches
+
+    return sketches.approx_audience_sizes(_model(spark, source_dir).members(day))
+
+
+def approx_profile_size_quantiles(spark, source_dir, day=RUN_DAY):
+    from segmenta.operators import sketches
+
+    return sketches.approx_profile_size_quantiles(_model(spark, source_dir).profiles(day))
+
+
+def approx_daily_buyers(spark, source_dir):
+    from segmenta.operators import sketches
+
+    return sketches.approx_daily_buyers(_sources(spark, source_dir).retargeting_events)
+
+
+def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=1.0):
+    """Expand an audience of D-1 over the profiles of D (default: the largest audience)."""
+    from segmenta.operators.modeling import lookalike_audience as lookalike
+
+    model = _model(spark, source_dir)
+    members = model.members(day)
+    if audience is None:
+        sizes = rules.audience_sizes(members).orderBy(F.col("devices").desc(), "custom_segment")
+        top = sizes.select("custom_segment").first()
+        if top is None:
+            return spark.createDataFrame([], "custom_segment string, scode string, scode_type "
+                                             "string, score double, origin string")
+        audience = top[0]
+    return lookalike(model.profiles(day), members, audience, expansion)
+
+
+def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
+    from segmenta.operators.modeling import predict_target_segments as predict
+
+    s = _sources(spark, source_dir)
+    return predict(s.user_activity, s.persona_count, s.predict_segments, day, top_k)
+
+
+# ---- streaming ---------------------------------------------------------------------------
+
+def _stream_paths(spark, source_dir, purpose):
+    root = scratch_path(spark, purpose)
+    return _sources(spark, source_dir).path("retargeting_events"), root
+
+
+def stream_events_ingest(spark, source_dir):
+    from segmenta.streaming import events as st
+
+    source, root = _stream_paths(spark, source_dir, "stream-ingest")
+    st.ingest_stream(spark, source, f"{root}/events", f"{root}/quarantine", f"{root}/_checkpoint")
+    return st.UpsertTable(spark, f"{root}/events", st.CLEAN_EVENTS, ["day", "event_id"]).read()
+
+
+def stream_high_value_buyers(spark, source_dir):
+    from segmenta.streaming import events as st
+
+    source, root = _stream_paths(spark, source_dir, "stream-high-value")
+    st.high_value_stream(spark, source, f"{root}/buyers", f"{root}/_checkpoint")
+    return st.UpsertTable(spark, f"{root}/buyers", st.HIGH_VALUE_SCHEMA, ["day", "scode"]).read()
+
+
+def stream_repeat_buyers(spark, source_dir):
+    from segmenta.streaming import events as st
+
+    source, root = _stream_paths(spark, source_dir, "stream-repeat")
+    st.repeat_buyer_stream(spark, source, f"{root}/counts", f"{root}/_checkpoint")
+    table = st.UpsertTable(spark, f"{root}/counts", st.PURCHASE_COUNT_SCHEMA, ["day", "scode"])
+    return st.repeat_buyers_from(table.read())
+
+
+def stream_purchase_summary(spark, source_dir):
+    from segmenta.streaming import events as st
+
+    source, root = _stream_paths(spark, source_dir, "stream-summary")
+    st.purchase_totals_stream(spark, source, f"{root}/totals", f"{root}/_checkpoint")
+    table = st.UpsertTable(spark, f"{root}/totals", st.BUYER_TOTALS_SCHEMA,
+                           ["day", "platform", "deviceid"])
+    return st.purchase_summary_from(table.read())
