@@ -69,9 +69,25 @@ def latest_day(df: DataFrame, as_of: str | None = None) -> str | None:
     return days.agg(F.max("day")).first()[0]
 
 
-def latest_snapshot(df: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Rows of the newest snapshot not after ``as_of`` (one day for the whole table)."""
-    newest = latest_day(df, as_of)
+def latest_days(tables: dict[str, DataFrame], as_of: str) -> dict[str, str | None]:
+    """``latest_day`` of several tables, found with one job."""
+    check_day(as_of)
+    parts = [df.select("day").where(F.col("day") <= as_of).agg(F.max("day").alias("d"))
+             .select(F.lit(name).alias("name"), "d") for name, df in tables.items()]
+    stacked = parts[0]
+    for part in parts[1:]:
+        stacked = stacked.unionByName(part)
+    found = {r.name: r.d for r in stacked.collect()}
+    return {name: found.get(name) for name in tables}
+
+
+def latest_snapshot(df: DataFrame, as_of: str | None = None,
+                    snapshot_day: str | None | bool = False) -> DataFrame:
+    """Rows of the newest snapshot not after ``as_of`` (one day for the whole table).
+
+    ``snapshot_day`` passes a day already looked up (None meaning there is none).
+    """
+    newest = latest_day(df, as_of) if snapshot_day is False else snapshot_day
     if newest is None:
         return df.limit(0)
     return on_day(df, newest)

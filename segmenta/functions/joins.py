@@ -22,3 +22,13 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     rows = kept.count()
     return F.broadcast(kept) if rows <= max_rows else kept
+
+
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """``broadcast(df)`` when a size check already showed it (or a superset) is small."""
+    return F.broadcast(df) if small else df

@@ -16,9 +16,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import check_day, latest_snapshot, on_day, shift
+from segmenta.functions.days import check_day, latest_days, latest_snapshot, on_day, shift
 from segmenta.functions.ids import classify_ids, is_excluded_id
-from segmenta.functions.joins import sized_broadcast
+from segmenta.functions.joins import broadcast_if, is_small, sized_broadcast
 from segmenta.operators.dictionary import (
     CARRIER_TABLE, CATEGORY_TABLE, exposed_codes, exposed_lookup,
 )
@@ -49,26 +49,36 @@ def activity_keys(activity: DataFrame, day: str) -> DataFrame:
     return exploded.select("scode", F.col("key").cast("string").alias("key"))
 
 
+def _lookup(df: DataFrame, small: bool | None) -> DataFrame:
+    return sized_broadcast(df) if small is None else broadcast_if(df, small)
+
+
 def activity_segments(activity: DataFrame, dictionary: DataFrame, run_day: str,
-                      lookup_table: str = CATEGORY_TABLE, distinct: bool = True) -> DataFrame:
-    """Activity of D-1 translated through exposed entries of the category table."""
+                      lookup_table: str = CATEGORY_TABLE, distinct: bool = True,
+                      small: bool | None = None) -> DataFrame:
+    """Activity of D-1 translated through exposed entries of the category table.
+
+    ``small`` tells that the dictionary was already found small enough to broadcast.
+    """
     keys = activity_keys(activity, shift(check_day(run_day), -1))
-    lookup = sized_broadcast(exposed_lookup(dictionary, lookup_table))
+    lookup = _lookup(exposed_lookup(dictionary, lookup_table), small)
     out = _pairs(keys.join(lookup, "key"))
     return out.distinct() if distinct else out
 
 
-def persona_segments(persona: DataFrame, run_day: str, distinct: bool = True) -> DataFrame:
+def persona_segments(persona: DataFrame, run_day: str, distinct: bool = True,
+                     snapshot_day: str | None | bool = False) -> DataFrame:
     """Persona codes of the newest snapshot; a NULL array drops the whole row."""
-    snap = latest_snapshot(persona, run_day)
+    snap = latest_snapshot(persona, run_day, snapshot_day)
     codes = F.explode(F.concat("ic_segment_list", "apc_segment_list"))
     out = _pairs(snap.select("scode", codes.alias("segment")).where(F.col("segment").isNotNull()))
     return out.distinct() if distinct else out
 
 
-def location_segments(locations: DataFrame, run_day: str, distinct: bool = True) -> DataFrame:
+def location_segments(locations: DataFrame, run_day: str, distinct: bool = True,
+                      snapshot_day: str | None | bool = False) -> DataFrame:
     """``h`` + home and ``w`` + work region codes of the newest snapshot."""
-    snap = latest_snapshot(locations, run_day)
+    snap = latest_snapshot(locations, run_day, snapshot_day)
 
     def code(prefix: str, c: str) -> F.Column:
         v = F.col(c)
@@ -79,24 +89,27 @@ def location_segments(locations: DataFrame, run_day: str, distinct: bool = True)
     return out.distinct() if distinct else out
 
 
-def predicted_segments(predictions: DataFrame, run_day: str, distinct: bool = True) -> DataFrame:
+def predicted_segments(predictions: DataFrame, run_day: str, distinct: bool = True,
+                       snapshot_day: str | None | bool = False) -> DataFrame:
     """Predicted target codes of the newest snapshot."""
-    snap = latest_snapshot(predictions, run_day)
+    snap = latest_snapshot(predictions, run_day, snapshot_day)
     out = _pairs(snap.select("scode", F.explode("target_segments").alias("segment"))
                  .where(F.col("segment").isNotNull()))
     return out.distinct() if distinct else out
 
 
-def carrier_values(carriers: DataFrame, run_day: str) -> DataFrame:
-    snap = latest_snapshot(carriers, run_day)
+def carrier_values(carriers: DataFrame, run_day: str,
+                   snapshot_day: str | None | bool = False) -> DataFrame:
+    snap = latest_snapshot(carriers, run_day, snapshot_day)
     return snap.select("scode", F.col("pred_carrier").cast("string").alias("key"))
 
 
 def carrier_segments(carriers: DataFrame, dictionary: DataFrame, run_day: str,
-                     distinct: bool = True) -> DataFrame:
+                     distinct: bool = True, snapshot_day: str | None | bool = False,
+                     small: bool | None = None) -> DataFrame:
     """Predicted carrier of the newest snapshot translated to its dictionary code."""
-    lookup = sized_broadcast(exposed_lookup(dictionary, CARRIER_TABLE))
-    out = _pairs(carrier_values(carriers, run_day).join(lookup, "key"))
+    lookup = _lookup(exposed_lookup(dictionary, CARRIER_TABLE), small)
+    out = _pairs(carrier_values(carriers, run_day, snapshot_day).join(lookup, "key"))
     return out.distinct() if distinct else out
 
 
@@ -107,16 +120,34 @@ def custom_segments(members: DataFrame, distinct: bool = True) -> DataFrame:
     return out.distinct() if distinct else out
 
 
+SNAPSHOT_TABLES = ("persona_count", "geo_locations", "predict_segments", "prediction_carrier")
+
+
+def snapshot_days(sources, run_day: str) -> dict[str, str | None]:
+    """Newest day not after ``run_day`` of each snapshot source, in one job."""
+    return latest_days({name: sources.table(name) for name in SNAPSHOT_TABLES}, run_day)
+
+
 def source_pairs(sources, dictionary: DataFrame, members: DataFrame, run_day: str,
-                 distinct: bool = False) -> dict[str, DataFrame]:
-    """The pairs of all six sources for run day ``run_day``, by source name."""
+                 distinct: bool = False, small: bool | None = None) -> dict[str, DataFrame]:
+    """The pairs of all six sources for run day ``run_day``, by source name.
+
+    Snapshot days are looked up together and the dictionary is size-checked once.
+    """
+    days = snapshot_days(sources, check_day(run_day))
+    small = is_small(dictionary) if small is None else small
     return {
-        "activity": activity_segments(sources.user_activity, dictionary, run_day, distinct=distinct),
-        "persona": persona_segments(sources.persona_count, run_day, distinct=distinct),
-        "location": location_segments(sources.geo_locations, run_day, distinct=distinct),
-        "prediction": predicted_segments(sources.predict_segments, run_day, distinct=distinct),
+        "activity": activity_segments(sources.user_activity, dictionary, run_day,
+                                      distinct=distinct, small=small),
+        "persona": persona_segments(sources.persona_count, run_day, distinct=distinct,
+                                    snapshot_day=days["persona_count"]),
+        "location": location_segments(sources.geo_locations, run_day, distinct=distinct,
+                                      snapshot_day=days["geo_locations"]),
+        "prediction": predicted_segments(sources.predict_segments, run_day, distinct=distinct,
+                                         snapshot_day=days["predict_segments"]),
         "carrier": carrier_segments(sources.prediction_carrier, dictionary, run_day,
-                                    distinct=distinct),
+                                    distinct=distinct, snapshot_day=days["prediction_carrier"],
+                                    small=small),
         "custom": custom_segments(members, distinct=distinct),
     }
 
@@ -145,7 +176,7 @@ def restrict_to_dictionary(pairs: DataFrame, dictionary: DataFrame) -> DataFrame
 
 
 def build_profiles_from_pairs(pairs: DataFrame, dictionary: DataFrame, run_day: str,
-                              id_mode: str = "default") -> DataFrame:
+                              id_mode: str = "default", small: bool | None = None) -> DataFrame:
     """Profiles of ``run_day`` from raw source pairs.
 
     Ids are classified and filtered before the shuffle; exposed codes are kept by
@@ -154,7 +185,7 @@ def build_profiles_from_pairs(pairs: DataFrame, dictionary: DataFrame, run_day:
     typed = (clean_pairs(pairs)
              .withColumn("scode_type", classify_ids("scode", id_mode))
              .where(F.col("scode_type").isin("idfa", "adid")))
-    kept = typed.join(sized_broadcast(exposed_codes(dictionary)), "segment", "left_semi")
+    kept = typed.join(_lookup(exposed_codes(dictionary), small), "segment", "left_semi")
     return (kept.groupBy("scode", "scode_type")
             .agg(F.sort_array(F.collect_set("segment")).alias("segment_list"))
             .select("scode", "segment_list", F.lit(run_day).alias("day"), "scode_type"))
@@ -167,8 +198,10 @@ def build_profiles(sources, dictionary: DataFrame, members: DataFrame, run_day:
     ``members`` are the custom audience members of D-1. Returns
     ``(scode, segment_list, day, scode_type)``.
     """
-    pairs = stack(source_pairs(sources, dictionary, members, check_day(run_day)).values())
-    return build_profiles_from_pairs(pairs, dictionary, run_day, id_mode)
+    small = is_small(dictionary)
+    pairs = stack(source_pairs(sources, dictionary, members, check_day(run_day),
+                               small=small).values())
+    return build_profiles_from_pairs(pairs, dictionary, run_day, id_mode, small)
 
 
 def explode_profiles(profiles: DataFrame) -> DataFrame:
@@ -190,17 +223,21 @@ def raw_source_codes(sources, members: DataFrame, run_day: str) -> DataFrame:
     Activity keys are looked up by ``old_code`` under the category table, carrier
     values under the carrier table; all other codes are dictionary codes.
     """
-    check_day(run_day)
+    days = snapshot_days(sources, check_day(run_day))
     activity = activity_keys(sources.user_activity, shift(run_day, -1)).select(
         F.lit("activity").alias("source"), F.lit(CATEGORY_TABLE).alias("namespace"),
         "scode", F.col("key").alias("code"))
-    carrier = carrier_values(sources.prediction_carrier, run_day).select(
+    carrier = carrier_values(sources.prediction_carrier, run_day,
+                             days["prediction_carrier"]).select(
         F.lit("carrier").alias("source"), F.lit(CARRIER_TABLE).alias("namespace"),
         "scode", F.col("key").alias("code"))
     coded = {
-        "persona": persona_segments(sources.persona_count, run_day, distinct=False),
-        "location": location_segments(sources.geo_locations, run_day, distinct=False),
-        "prediction": predicted_segments(sources.predict_segments, run_day, distinct=False),
+        "persona": persona_segments(sources.persona_count, run_day, distinct=False,
+                                    snapshot_day=days["persona_count"]),
+        "location": location_segments(sources.geo_locations, run_day, distinct=False,
+                                      snapshot_day=days["geo_locations"]),
+        "prediction": predicted_segments(sources.predict_segments, run_day, distinct=False,
+                                         snapshot_day=days["predict_segments"]),
         "custom": custom_segments(members, distinct=False),
     }
     others = [df.select(F.lit(name).alias("source"), F.lit("").alias("namespace"), "scode",

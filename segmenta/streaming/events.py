@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -93,22 +94,28 @@ class UpsertTable:
         sides; by default an update replaces the stored row.
         """
         key_cols = [k for k in self.keys if k != "day"] or self.keys
-        batch = updates.select(*self.columns).withColumn("bucket", _bucket(key_cols, self.buckets))
-        batch = batch.checkpoint(eager=True)
-        touched = [(r.day, r.bucket) for r in batch.select("day", "bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self._stored(touched)
-        if combine is None:
-            kept = stored.join(batch.select(*self.keys), _same_keys(stored, batch, self.keys),
-                               "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = combine(stored.unionByName(batch)).withColumn(
-                "bucket", _bucket(key_cols, self.buckets))
-        merged = merged.select(*self.columns, "bucket").checkpoint(eager=True)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "bucket").parquet(self.path))
+        batch = (updates.select(*self.columns).withColumn("bucket", _bucket(key_cols, self.buckets))
+                 .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            touched = [(r.day, r.bucket) for r in batch.select("day", "bucket").distinct().collect()]
+            if not touched:
+                return
+            stored = self._stored(touched)
+            if combine is None:
+                kept = stored.join(batch.select(*self.keys), _same_keys(stored, batch, self.keys),
+                                   "left_anti")
+                merged = kept.unionByName(batch)
+            else:
+                merged = combine(stored.unionByName(batch)).withColumn(
+                    "bucket", _bucket(key_cols, self.buckets))
+            # One task per (day, bucket) writes one file; the merge reads the
+            # partitions it replaces, so it is materialized first.
+            merged = (merged.select(*self.columns, "bucket").repartition("day", "bucket")
+                      .checkpoint(eager=True))
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("day", "bucket").parquet(self.path))
+        finally:
+            batch.unpersist()
 
     def _stored(self, touched) -> DataFrame:
         full = self._with_bucket()
