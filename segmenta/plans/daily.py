@@ -243,6 +243,8 @@ class DailyPipeline:
         from segmenta.sources import fs
 
         rows = self.warehouse.read_day("dictionary", day).select(*dic.DICTIONARY_COLUMNS)
+        # The CSV writer trims values by default; names keep their spaces.
         (rows.coalesce(1).write.mode("overwrite").option("header", True)
-         .option("encoding", "UTF-8").csv(path))
+         .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(path))
         return fs.files_with_suffix(self.spark, path, ".csv")[0]

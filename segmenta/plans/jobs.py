@@ -428,7 +428,11 @@ def approx_daily_buyers(spark, source_dir):
 
 
 def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=1.0):
-    """Expand an audience of D-1 over the profiles of D (default: the largest audience)."""
+    """Expand an audience of D-1 (default: the largest) over the profiles of D-2.
+
+    Members of D-1 were matched on the profiles of D-2, so those are the profiles
+    that describe them.
+    """
     from segmenta.operators.modeling import lookalike_audience as lookalike
 
     model = _model(spark, source_dir)
@@ -440,7 +444,7 @@ def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=
             return spark.createDataFrame([], "custom_segment string, scode string, scode_type "
                                              "string, score double, origin string")
         audience = top[0]
-    return lookalike(model.profiles(day), members, audience, expansion)
+    return lookalike(model.profiles(shift(day, -2)), members, audience, expansion)
 
 
 def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
