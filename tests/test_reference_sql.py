@@ -8,7 +8,7 @@ from segmenta.functions.days import shift
 from segmenta.operators import reference_sql
 from segmenta.plans import jobs
 
-from conftest import assert_same_rows, data_dir, duck_rows, spark_rows
+from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 RUN, EVENT, ACTIVITY, SNAP = jobs.RUN_DAY, jobs.EVENT_DAY, jobs.ACTIVITY_DAY, jobs.SNAPSHOT_DAY
 
@@ -67,6 +67,19 @@ def test_job_matches_reference_sql(spark, duck_sf001, name):
     assert_same_rows(df, duck_sf001, reference_sql(sql_name, **params))
 
 
+@pytest.fixture(scope="module")
+def duck_odd():
+    return duck(data_dir("odd"))
+
+
+@pytest.mark.parametrize("name", sorted(n for n in CASES if not n.startswith("stream_")))
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    # The odd tables repeat rows and keys and hold NULLs where the tables allow them.
+    job, sql_name, params = CASES[name]
+    df = job(spark, data_dir("odd"))
+    assert_same_rows(df, duck_odd, reference_sql(sql_name, **params))
+
+
 def test_preview_is_ordered_by_price(spark, duck_sf001):
     df = jobs.high_value_preview(spark, data_dir("sf0.01"))
     prices = [r.price for r in df.collect()]
