@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day, latest_day, on_day
+from segmenta.functions.joins import sized_broadcast
 from segmenta.functions.text import (
     after_last, ascii_lower, before_first, family_of_name, without_spaces,
 )
@@ -91,7 +92,7 @@ def category_entries(categories: DataFrame, snapshot_day: str | None = None,
     if overrides is not None:
         fixes = overrides.select(F.col("lv4_code").alias("_fix_code"),
                                  F.col("segment").alias("_fix_segment"))
-        rows = rows.join(F.broadcast(fixes), rows.lv4_code == fixes._fix_code, "left")
+        rows = rows.join(sized_broadcast(fixes), rows.lv4_code == fixes._fix_code, "left")
         segment = F.coalesce(F.col("_fix_segment"), segment)
     path = F.concat(F.col("lv1_name"), F.lit(">"), F.col("lv2_name"), F.lit(">"),
                     F.col("lv3_name"), F.lit(">"), F.col("lv4_name"))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day, day_range, shift
+from segmenta.functions.joins import sized_broadcast
 from segmenta.operators import dictionary as dic
 from segmenta.operators import profiles as prof
 from segmenta.operators import rules
@@ -125,7 +126,8 @@ class DailyModel:
     def exposed_rule_codes(self, dictionary: DataFrame) -> DataFrame:
         """Active rule codes that the dictionary exposes (a few hundred rows at most)."""
         return rule_codes(self.sources).join(
-            F.broadcast(dic.exposed_codes(dictionary).withColumnRenamed("segment", "custom_segment")),
+            sized_broadcast(dic.exposed_codes(dictionary).withColumnRenamed("segment",
+                                                                            "custom_segment")),
             "custom_segment", "left_semi")
 
     def members_matter(self, day: str) -> bool:
@@ -142,7 +144,7 @@ class DailyModel:
         if exposed.isEmpty():
             return self.spark.createDataFrame([], MEMBERS)
         members = self.members(day)
-        return members.join(F.broadcast(exposed), "custom_segment", "left_semi")
+        return members.join(sized_broadcast(exposed), "custom_segment", "left_semi")
 
     def _profiles_for_rules(self, day: str) -> DataFrame:
         profiles = self.profiles(day)
