@@ -211,3 +211,35 @@ def test_target_prediction_beats_popularity(spark, model):
                                      .select("scode", "target").collect()).most_common(3)]
     base_hits = len({(d, t) for d in labelled for t in popular} & truth)
     assert labelled and hits > base_hits
+
+
+def test_buyer_segment_profile_by_brute_force(spark, model, profiles):
+    events = model.sources.retargeting_events
+    from segmenta.operators import purchases as pur
+
+    buyers = {r.scode for r in pur.high_value_buyers(events, shift(jobs.RUN_DAY, -1)).collect()}
+    profiled = [held for scode, (held, _) in profiles.items() if scode in buyers]
+    holders = Counter(s for held, _ in profiles.values() for s in held)
+    per = Counter(s for held in profiled for s in held)
+    want = {s: (n, n / len(profiled), holders[s] / len(profiles)) for s, n in per.items()}
+    got = {r.segment: (r.buyers, r.share, r.base_share)
+           for r in jobs.buyer_segment_profile(spark, data_dir(MID)).collect()}
+    assert got.keys() == want.keys() and want
+    for s, (n, share, base) in want.items():
+        assert got[s][0] == n and math.isclose(got[s][1], share) and math.isclose(got[s][2], base)
+
+
+def test_audience_churn_by_brute_force(spark, model):
+    def sets(run_day):
+        out = defaultdict(set)
+        for r in model.members(run_day).collect():
+            if r.scode is not None:
+                out[r.custom_segment].add(r.scode)
+        return out
+
+    old, new = sets(shift(jobs.RUN_DAY, -1)), sets(jobs.RUN_DAY)
+    want = {c: (len(new[c] - old[c]), len(old[c] - new[c]), len(old[c] & new[c]))
+            for c in set(old) | set(new)}
+    got = {r.custom_segment: (r.entered, r.left, r.stayed)
+           for r in jobs.audience_churn(spark, data_dir(MID)).collect()}
+    assert got == want
