@@ -7,16 +7,14 @@ cut-off score comes from an approximate quantile, so no global sort or row
 limit is needed.
 
 ``predict_target_segments`` learns, from devices that have stored target
-predictions, which activity keys and persona codes go with which target codes
-(multinomial naive Bayes, trained with one distributed aggregation), then
-predicts the most likely target codes for every device with features.
+predictions, how often a device holding a persona code is predicted that code
+(a carry rate) and how common each target code is (a base rate), using
+equi-joins and per-code counts only, then ranks for every device its own codes
+and the most common codes and keeps the ``top_k``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,24 +75,13 @@ def lookalike_audience(profiles: DataFrame, members: DataFrame, audience: str,
                                        "scode_type", "score", F.lit("lookalike").alias("origin"))))
 
 
-def device_features(activity: DataFrame, persona: DataFrame, day: str,
-                    activity_days: int = 7) -> DataFrame:
-    """``(scode, features)``: activity keys of the last days and newest persona codes, as tokens."""
-    first = shift(day, -(activity_days - 1))
-    window = activity.where((F.col("day") >= first) & (F.col("day") <= day))
-    keys = window.select(F.col("deviceid").alias("scode"), "cate_map_coupang", "brand_map", "day")
-    tokens_a = (keys.select("scode", F.explode(F.map_keys("cate_map_coupang")).alias("k"))
-                .select("scode", F.concat(F.lit("c:"), F.col("k").cast("string")).alias("token")))
-    tokens_b = (keys.select("scode", F.explode(F.map_keys("brand_map")).alias("k"))
-                .select("scode", F.concat(F.lit("b:"), F.col("k").cast("string")).alias("token")))
+def persona_codes(persona: DataFrame, day: str) -> DataFrame:
+    """``(scode, code)``: distinct persona codes of the newest snapshot not after ``day``."""
     snap = latest_snapshot(persona, day)
-    tokens_p = (snap.select("scode", F.explode(F.concat(F.coalesce("ic_segment_list", F.array()),
-                                                        F.coalesce("apc_segment_list", F.array())))
-                            .alias("k"))
-                .where(F.col("k").isNotNull())
-                .select("scode", F.concat(F.lit("p:"), F.col("k").cast("string")).alias("token")))
-    tokens = tokens_a.unionByName(tokens_b).unionByName(tokens_p).distinct()
-    return tokens.groupBy("scode").agg(F.collect_list("token").alias("features"))
+    codes = F.explode(F.concat(F.coalesce("ic_segment_list", F.array().cast("array<int>")),
+                               F.coalesce("apc_segment_list", F.array().cast("array<int>"))))
+    return (snap.select("scode", codes.alias("code")).where(F.col("code").isNotNull())
+            .select("scode", F.col("code").cast("string").alias("code")).distinct())
 
 
 def stored_targets(predictions: DataFrame, day: str) -> DataFrame:
@@ -105,24 +92,45 @@ def stored_targets(predictions: DataFrame, day: str) -> DataFrame:
             .select("scode", F.col("target").cast("string").alias("target")).distinct())
 
 
-def train_target_model(features: DataFrame, targets: DataFrame, min_token_devices: int = 2):
-    """Fit the token vocabulary, label index and naive Bayes model on labelled devices."""
-    vectorizer = CountVectorizer(inputCol="features", outputCol="vec", binary=True,
-                                 minDF=float(min_token_devices)).fit(features)
-    indexer = StringIndexer(inputCol="target", outputCol="label").fit(targets)
-    rows = indexer.transform(targets.join(features, "scode"))
-    model = NaiveBayes(featuresCol="vec", labelCol="label", modelType="multinomial",
-                       smoothing=1.0).fit(vectorizer.transform(rows))
-    return vectorizer, indexer, model
-
-
-def predict_targets(vectorizer, indexer, model, features: DataFrame, top_k: int = 3) -> DataFrame:
-    """``(scode, segment, probability, rank)`` for the ``top_k`` most likely target codes."""
-    labels = F.array(*[F.lit(v) for v in indexer.labels])
-    scored = model.transform(vectorizer.transform(features)).select(
-        "scode", vector_to_array("probability").alias("p"))
-    ranked = scored.select("scode", F.slice(F.sort_array(
-        F.arrays_zip(F.col("p").alias("probability"), labels.alias("segment")), asc=False),
+def train_target_rates(codes: DataFrame, targets: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Per target code: its base rate and the rate at which a device holding it is predicted it.
+
+    Learned on devices that have both persona codes and stored targets, with
+    equi-joins and per-code counts only. Returns ``(target, base_rate, carry_rate)``.
+    """
+    labelled = targets.select("scode").distinct()
+    held = codes.join(labelled, "scode", "left_semi")
+    n = labelled.count()
+    base = targets.groupBy("target").agg(F.count(F.lit(1)).alias("positives"))
+    holders = held.groupBy(F.col("code").alias("target")).agg(F.count(F.lit(1)).alias("holders"))
+    carried = (held.join(targets, (held.scode == targets.scode) & (held.code == targets.target))
+               .groupBy("target").agg(F.count(F.lit(1)).alias("carried")))
+    a = F.lit(smoothing)
+    base_rate = (F.col("positives") + a) / (F.lit(n) + 2 * a)
+    carry_rate = (F.coalesce("carried", F.lit(0)) + base_rate * a) / (F.coalesce("holders", F.lit(0)) + a)
+    return (base.join(holders, "target", "left").join(carried, "target", "left")
+            .select("target", base_rate.alias("base_rate"), carry_rate.alias("carry_rate")))
+
+
+def predict_from_rates(rates: DataFrame, codes: DataFrame, devices: DataFrame,
+                       top_k: int = 3) -> DataFrame:
+    """``(scode, segment, probability, rank)``: the ``top_k`` most likely target codes.
+
+    A device's candidates are its own persona codes (scored by their carry rate)
+    and the ``top_k`` most common targets (scored by their base rate); candidates
+    per device are bounded by its persona codes plus ``top_k``.
+    """
+    table = sized_broadcast(rates)
+    own = (codes.join(devices, "scode", "left_semi").join(table, codes.code == table.target)
+           .select("scode", "target", F.greatest("carry_rate", "base_rate").alias("p")))
+    # The top_k most common targets (a top-k is the point here) as a literal list.
+    popular = [r.target for r in
+               rates.orderBy(F.col("base_rate").desc(), "target").limit(top_k).collect()]
+    common = (devices.select("scode", F.explode(F.array(*[F.lit(t) for t in popular])).alias("target"))
+              .join(table, "target").select("scode", "target", F.col("base_rate").alias("p")))
+    best = own.unionByName(common).groupBy("scode", "target").agg(F.max("p").alias("p"))
+    ranked = best.groupBy("scode").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct(F.col("p").alias("probability"), F.col("target").alias("segment"))), asc=False),
         1, top_k).alias("best"))
     return ranked.select("scode", F.posexplode("best").alias("pos", "b")).select(
         "scode", F.col("b.segment").alias("segment"), F.col("b.probability").alias("probability"),
@@ -131,9 +139,12 @@ def predict_targets(vectorizer, indexer, model, features: DataFrame, top_k: int
 
 def predict_target_segments(activity: DataFrame, persona: DataFrame, predictions: DataFrame,
                             day: str, top_k: int = 3) -> DataFrame:
-    """Predicted target codes for every device with activity or persona features on ``day``."""
-    features = device_features(activity, persona, day).checkpoint(eager=True)
-    targets = stored_targets(predictions, day)
-    vectorizer, indexer, model = train_target_model(features, targets)
-    return predict_targets(vectorizer, indexer, model, features, top_k)
+    """Predicted target codes for every device active or profiled by persona on ``day``.
 
+    Rates are learned from the newest stored predictions not after ``day``.
+    """
+    codes = persona_codes(persona, day).checkpoint(eager=True)
+    rates = train_target_rates(codes, stored_targets(predictions, day)).checkpoint(eager=True)
+    active = activity.where(F.col("day") == day).select(F.col("deviceid").alias("scode"))
+    devices = codes.select("scode").unionByName(active).distinct()
+    return predict_from_rates(rates, codes, devices, top_k)

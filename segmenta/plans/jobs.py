@@ -473,24 +473,21 @@ def stream_high_value_buyers(spark, source_dir):
     from segmenta.streaming import events as st
 
     source, root = _stream_paths(spark, source_dir, "stream-high-value")
-    st.high_value_stream(spark, source, f"{root}/buyers", f"{root}/_checkpoint")
-    return st.UpsertTable(spark, f"{root}/buyers", st.HIGH_VALUE_SCHEMA, ["day", "scode"]).read()
+    st.high_value_stream(spark, source, root, f"{root}/_checkpoint")
+    return st.high_value_table(spark, root).read().drop("last_batch")
 
 
 def stream_repeat_buyers(spark, source_dir):
     from segmenta.streaming import events as st
 
     source, root = _stream_paths(spark, source_dir, "stream-repeat")
-    st.repeat_buyer_stream(spark, source, f"{root}/counts", f"{root}/_checkpoint")
-    table = st.UpsertTable(spark, f"{root}/counts", st.PURCHASE_COUNT_SCHEMA, ["day", "scode"])
-    return st.repeat_buyers_from(table.read())
+    st.repeat_buyer_stream(spark, source, root, f"{root}/_checkpoint")
+    return st.repeat_buyers_from(st.repeat_count_table(spark, root).read())
 
 
 def stream_purchase_summary(spark, source_dir):
     from segmenta.streaming import events as st
 
     source, root = _stream_paths(spark, source_dir, "stream-summary")
-    st.purchase_totals_stream(spark, source, f"{root}/totals", f"{root}/_checkpoint")
-    table = st.UpsertTable(spark, f"{root}/totals", st.BUYER_TOTALS_SCHEMA,
-                           ["day", "platform", "deviceid"])
-    return st.purchase_summary_from(table.read())
+    st.purchase_totals_stream(spark, source, root, f"{root}/_checkpoint")
+    return st.purchase_summary_from(st.buyer_totals_table(spark, root).read())

@@ -1,18 +1,22 @@
 """Streaming event jobs: clean ingest, high-value buyers, repeat buyers, daily totals.
 
-Events are read as a file stream with the declared schema. Every job writes
-through ``foreachBatch`` into a table partitioned by ``day`` and a hash
-``bucket`` of its key, and each micro-batch is merged by key into the
-partitions it touches (read, merge, checkpoint, overwrite those partitions
-only). Progress and operator state live in the query's checkpoint folder, so
-after a stop the engine replays at most the unfinished batch, and replaying it
-rewrites the same partitions with the same rows: no loss and no duplicates.
+Events are read as a file stream with the declared schema and every job writes
+through ``foreachBatch`` into tables partitioned by ``day`` and a hash
+``bucket`` of their key. A micro-batch is merged by key into only the
+partitions it touches (read, merge, checkpoint, overwrite those partitions).
+
+Copies of an event (same ``event_id``) are first collapsed inside the
+micro-batch by an aggregate, which combines them map-side, so a group of copies
+holding a large share of a batch never lands in one task. Across batches, the
+jobs that count events keep a table of the events they have seen, tagged with
+the batch that first saw them; a batch adds to the running totals only the
+events it saw first, and a total records the last batch applied to it. The
+engine's checkpoint replays at most the unfinished batch after a stop, and a
+replay finds the same first-seen events and skips totals it already updated:
+no loss and no double counting.
 
 Late events are never dropped: no watermark is declared, and rows count for
-their partition day however late they arrive. Copies of an event (same
-``event_id``) count once, through ``dropDuplicates`` on the id; at cluster scale
-run these jobs with the RocksDB state store provider so that state spills to
-disk.
+their partition day however late they arrive.
 """
 
 from __future__ import annotations
@@ -22,18 +26,21 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+)
 
 from segmenta.functions.prices import price_value
 from segmenta.operators.purchases import (
-    HIGH_VALUE_HIGH, HIGH_VALUE_LOW, PURCHASE, SENTINEL_DEVICE, REPEAT_MIN, clean_events,
+    HIGH_VALUE_HIGH, HIGH_VALUE_LOW, PURCHASE, REPEAT_MIN, SENTINEL_DEVICE, clean_events,
     quarantine, valid_purchases,
 )
 from segmenta.sources import fs
 from segmenta.sources.schemas import CLEAN_EVENTS, RETARGETING_EVENTS
 
 # Hash buckets per day partition of every streaming table: a micro-batch
-# rewrites only the (day, bucket) partitions it touches.
+# rewrites only the (day, bucket) partitions it touches. Size it so one
+# partition stays within a few hundred MB.
 DEFAULT_BUCKETS = 16
 
 
@@ -58,6 +65,10 @@ def with_field(schema: StructType, name: str, dtype) -> StructType:
     return StructType(list(schema.fields) + [StructField(name, dtype, True)])
 
 
+def _schema(*fields: tuple) -> StructType:
+    return StructType([StructField(n, t, True) for n, t in fields])
+
+
 def _bucket(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
@@ -77,6 +88,7 @@ class UpsertTable:
         self.keys = keys
         self.buckets = buckets
         self.columns = [f.name for f in schema.fields]
+        self.bucket_keys = [k for k in keys if k != "day"] or keys
 
     def _with_bucket(self) -> StructType:
         return with_field(self.schema, "bucket", IntegerType())
@@ -87,27 +99,40 @@ class UpsertTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self._with_bucket()).parquet(self.path).select(*self.columns)
 
+    def bucketed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).withColumn("bucket", _bucket(self.bucket_keys, self.buckets))
+
+    def stored(self, touched: list[tuple]) -> DataFrame:
+        """Stored rows of the touched ``(day, bucket)`` partitions."""
+        full = self._with_bucket()
+        if not touched or not fs.exists(self.spark, self.path):
+            return self.spark.createDataFrame([], full)
+        cond = reduce(lambda a, b: a | b,
+                      [(F.col("day") == d) & (F.col("bucket") == b) for d, b in touched])
+        return self.spark.read.schema(full).parquet(self.path).where(cond) \
+            .select(*self.columns, "bucket")
+
     def merge(self, updates: DataFrame, combine=None) -> None:
         """Replace (or combine) the rows of ``updates`` by key in the touched partitions.
 
-        ``combine(existing_and_updates) -> rows`` resolves keys present on both
-        sides; by default an update replaces the stored row.
+        ``combine(rows) -> rows`` receives stored and new rows together, told apart
+        by ``_origin`` (0 stored, 1 new), and returns one row per key; by default a
+        new row replaces the stored one.
         """
-        key_cols = [k for k in self.keys if k != "day"] or self.keys
-        batch = (updates.select(*self.columns).withColumn("bucket", _bucket(key_cols, self.buckets))
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+        batch = self.bucketed(updates).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = [(r.day, r.bucket) for r in batch.select("day", "bucket").distinct().collect()]
             if not touched:
                 return
-            stored = self._stored(touched)
+            stored = self.stored(touched)
             if combine is None:
                 kept = stored.join(batch.select(*self.keys), _same_keys(stored, batch, self.keys),
                                    "left_anti")
                 merged = kept.unionByName(batch)
             else:
-                merged = combine(stored.unionByName(batch)).withColumn(
-                    "bucket", _bucket(key_cols, self.buckets))
+                both = (stored.withColumn("_origin", F.lit(0))
+                        .unionByName(batch.withColumn("_origin", F.lit(1))))
+                merged = self.bucketed(combine(both))
             # One task per (day, bucket) writes one file; the merge reads the
             # partitions it replaces, so it is materialized first.
             merged = (merged.select(*self.columns, "bucket").repartition("day", "bucket")
@@ -117,14 +142,54 @@ class UpsertTable:
         finally:
             batch.unpersist()
 
-    def _stored(self, touched) -> DataFrame:
-        full = self._with_bucket()
-        if not fs.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        cond = reduce(lambda a, b: a | b,
-                      [(F.col("day") == d) & (F.col("bucket") == b) for d, b in touched])
-        return self.spark.read.schema(full).parquet(self.path).where(cond) \
-            .select(*self.columns, "bucket")
+
+class SeenEvents:
+    """Events already counted, with the batch that first saw each: ``(day, event_id, batch_id)``."""
+
+    SCHEMA = _schema(("day", StringType()), ("event_id", LongType()), ("batch_id", LongType()))
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+        self.table = UpsertTable(spark, path, self.SCHEMA, ["day", "event_id"], buckets)
+
+    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows (one per event) not seen by an earlier batch; records them as seen."""
+        ids = rows.select("day", "event_id").withColumn("batch_id", F.lit(batch_id).cast("long"))
+        bucketed = self.table.bucketed(ids)
+        touched = [(r.day, r.bucket) for r in bucketed.select("day", "bucket").distinct().collect()]
+        earlier = (self.table.stored(touched).where(F.col("batch_id") < batch_id)
+                   .select("day", "event_id"))
+        fresh = rows.join(earlier, ["day", "event_id"], "left_anti").checkpoint(eager=True)
+        self.table.merge(ids, combine=lambda both: both.groupBy("day", "event_id")
+                         .agg(F.min("batch_id").alias("batch_id")))
+        return fresh
+
+
+def apply_once(keys: list[str], sums: list[str], maxes: list[str], batch_id: int):
+    """Combine for running totals: add a batch's increments unless already applied."""
+    def combine(both: DataFrame) -> DataFrame:
+        stored = F.col("_origin") == 0
+        applied = F.max(F.when(stored & (F.col("last_batch") >= batch_id), 1).otherwise(0))
+        aggs = [applied.alias("_applied"),
+                F.max(F.when(stored, F.col("last_batch"))).alias("_last")]
+        for c in sums:
+            aggs += [F.sum(F.when(stored, F.col(c))).alias(f"_s_{c}"),
+                     F.sum(F.when(~stored, F.col(c))).alias(f"_n_{c}")]
+        for c in maxes:
+            aggs += [F.max(F.when(stored, F.col(c))).alias(f"_s_{c}"),
+                     F.max(F.when(~stored, F.col(c))).alias(f"_n_{c}")]
+        grouped = both.groupBy(*keys).agg(*aggs)
+        fresh = F.col("_applied") == 0
+        out = [F.col(k) for k in keys]
+        # A sum stays NULL while neither side has a value (e.g. revenue of unpriced rows).
+        out += [F.when(fresh & (F.col(f"_s_{c}").isNotNull() | F.col(f"_n_{c}").isNotNull()),
+                       F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0)))
+                .otherwise(F.col(f"_s_{c}")).alias(c) for c in sums]
+        out += [F.when(fresh, F.greatest(F.col(f"_s_{c}"), F.col(f"_n_{c}")))
+                .otherwise(F.col(f"_s_{c}")).alias(c) for c in maxes]
+        out.append(F.when(fresh, F.lit(batch_id)).otherwise(F.col("_last")).cast("long")
+                   .alias("last_batch"))
+        return grouped.select(*out)
+    return combine
 
 
 def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: float | None = None):
@@ -135,6 +200,11 @@ def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: fl
     return query
 
 
+def _one_per_event(rows: DataFrame) -> DataFrame:
+    """Collapse copies of an event inside a micro-batch (copies are equal rows)."""
+    return rows.dropDuplicates(["event_id"])
+
+
 # ---- clean ingest -----------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
@@ -157,81 +227,104 @@ def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_
     return _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-# ---- high-value buyers -------------------------------------------------------------
+# ---- running totals by key ---------------------------------------------------------
+
+HIGH_VALUE_SCHEMA = _schema(("day", StringType()), ("scode", StringType()),
+                            ("events", LongType()), ("max_price", DoubleType()),
+                            ("last_batch", LongType()))
+PURCHASE_COUNT_SCHEMA = _schema(("day", StringType()), ("scode", StringType()),
+                                ("repeat_count", LongType()), ("last_batch", LongType()))
+BUYER_TOTALS_SCHEMA = _schema(("day", StringType()), ("platform", StringType()),
+                              ("deviceid", StringType()), ("purchases", LongType()),
+                              ("revenue", DoubleType()), ("priced", LongType()),
+                              ("last_batch", LongType()))
+
+
+def _totals_stream(spark: SparkSession, source: str, root: str, checkpoint: str, select,
+                   table: UpsertTable, aggregate, sums: list[str], maxes: list[str],
+                   max_files_per_trigger: int | None = None):
+    seen = SeenEvents(spark, f"{root}/_seen", table.buckets)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = _one_per_event(select(batch))
+        fresh = seen.first_seen(rows, batch_id)
+        increments = aggregate(fresh).withColumn("last_batch", F.lit(batch_id).cast("long"))
+        table.merge(increments, combine=apply_once(table.keys, sums, maxes, batch_id))
 
-HIGH_VALUE_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "day", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "scode", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "events", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "max_price", "type": "double", "nullable": True, "metadata": {}}]})
+    stream = event_stream(spark, source, max_files_per_trigger)
+    return _run(stream.writeStream.foreachBatch(process), checkpoint)
 
 
-def high_value_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+def high_value_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
                       low: float = HIGH_VALUE_LOW, high: float = HIGH_VALUE_HIGH,
-                      max_files_per_trigger: int | None = None):
+                      max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS):
     """Per (day, device): distinct high-value purchase events and the greatest price."""
-    table = UpsertTable(spark, table_path, HIGH_VALUE_SCHEMA, ["day", "scode"])
-    rows = valid_purchases(event_stream(spark, source, max_files_per_trigger)) \
-        .withColumn("price", price_value("price")) \
-        .where((F.col("price") > low) & (F.col("price") < high))
-    per_device = (rows.dropDuplicates(["event_id"])
-                  .groupBy("day", F.col("deviceid").alias("scode"))
-                  .agg(F.count(F.lit(1)).alias("events"), F.max("price").alias("max_price")))
-    sink = per_device.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.merge(batch))
-    return _run(sink, checkpoint)
+    table = high_value_table(spark, root, buckets)
+
+    def select(batch: DataFrame) -> DataFrame:
+        rows = valid_purchases(batch).withColumn("price", price_value("price"))
+        return (rows.where((F.col("price") > low) & (F.col("price") < high))
+                .select("event_id", "day", F.col("deviceid").alias("scode"), "price"))
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("events"),
+                                                 F.max("price").alias("max_price"))
 
+    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
+                          ["events"], ["max_price"], max_files_per_trigger)
 
-# ---- repeat buyers -----------------------------------------------------------------
 
-PURCHASE_COUNT_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "day", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "scode", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "repeat_count", "type": "long", "nullable": True, "metadata": {}}]})
+def high_value_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/buyers", HIGH_VALUE_SCHEMA, ["day", "scode"], buckets)
 
 
-def repeat_buyer_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None):
+def repeat_buyer_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                        max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS):
     """Per (day, device): distinct valid purchase events, kept current as events arrive."""
-    table = UpsertTable(spark, table_path, PURCHASE_COUNT_SCHEMA, ["day", "scode"])
-    rows = valid_purchases(event_stream(spark, source, max_files_per_trigger))
-    counts = (rows.dropDuplicates(["event_id"])
-              .groupBy("day", F.col("deviceid").alias("scode"))
-              .agg(F.count(F.lit(1)).alias("repeat_count")))
-    sink = counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
-    return _run(sink, checkpoint)
+    table = repeat_count_table(spark, root, buckets)
+
+    def select(batch: DataFrame) -> DataFrame:
+        return valid_purchases(batch).select("event_id", "day", F.col("deviceid").alias("scode"))
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("repeat_count"))
+
+    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
+                          ["repeat_count"], [], max_files_per_trigger)
+
+
+def repeat_count_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/counts", PURCHASE_COUNT_SCHEMA, ["day", "scode"], buckets)
 
 
 def repeat_buyers_from(table: DataFrame, min_count: int = REPEAT_MIN) -> DataFrame:
     """Devices that reached ``min_count`` purchases on a day."""
-    return table.where(F.col("repeat_count") >= min_count)
+    return table.where(F.col("repeat_count") >= min_count).select("day", "scode", "repeat_count")
 
 
-# ---- daily purchase totals -------------------------------------------------------------
+def purchase_totals_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None,
+                           buckets: int = DEFAULT_BUCKETS):
+    """Per (day, platform, device) purchase totals, from which daily totals are read."""
+    table = buyer_totals_table(spark, root, buckets)
 
-BUYER_TOTALS_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
-    {"name": "day", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "platform", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "deviceid", "type": "string", "nullable": True, "metadata": {}},
-    {"name": "purchases", "type": "long", "nullable": True, "metadata": {}},
-    {"name": "revenue", "type": "double", "nullable": True, "metadata": {}},
-    {"name": "priced", "type": "long", "nullable": True, "metadata": {}}]})
+    def select(batch: DataFrame) -> DataFrame:
+        rows = batch.where((F.col("event_name") == PURCHASE) & (F.col("deviceid") != SENTINEL_DEVICE))
+        return rows.select("event_id", "day", "platform", "deviceid",
+                           price_value("price").alias("value"))
 
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "platform", "deviceid").agg(
+            F.count(F.lit(1)).alias("purchases"), F.sum("value").alias("revenue"),
+            F.count("value").alias("priced"))
 
-def purchase_totals_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None):
-    """Per (day, platform, device) purchase totals, from which daily totals are read."""
-    table = UpsertTable(spark, table_path, BUYER_TOTALS_SCHEMA, ["day", "platform", "deviceid"])
-    rows = event_stream(spark, source, max_files_per_trigger).where(
-        (F.col("event_name") == PURCHASE) & (F.col("deviceid") != SENTINEL_DEVICE))
-    per_buyer = (rows.dropDuplicates(["event_id"])
-                 .withColumn("value", price_value("price"))
-                 .groupBy("day", "platform", "deviceid")
-                 .agg(F.count(F.lit(1)).alias("purchases"), F.sum("value").alias("revenue"),
-                      F.count("value").alias("priced")))
-    sink = per_buyer.writeStream.outputMode("update").foreachBatch(
-        lambda batch, _: table.merge(batch))
-    return _run(sink, checkpoint)
+    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
+                          ["purchases", "revenue", "priced"], [], max_files_per_trigger)
+
+
+def buyer_totals_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
+    return UpsertTable(spark, f"{root}/totals", BUYER_TOTALS_SCHEMA,
+                       ["day", "platform", "deviceid"], buckets)
 
 
 def purchase_summary_from(table: DataFrame) -> DataFrame:

@@ -148,3 +148,27 @@ def test_stream_ingest_restarts_without_loss(spark, tmp_path):
     want = pur.clean_events(source)
     assert _rows(got) == _rows(want.select(*got.columns))
     assert got.count() == got.select("event_id").distinct().count()
+
+
+def test_stream_totals_count_each_event_once_on_replay(spark, tmp_path):
+    table = st.repeat_count_table(spark, str(tmp_path))
+    seen = st.SeenEvents(spark, str(tmp_path / "_seen"))
+    schema = "event_id long, day string, scode string"
+
+    def apply(rows, batch_id, stop_before_totals=False):
+        fresh = seen.first_seen(rows, batch_id)
+        if stop_before_totals:
+            return
+        increments = (fresh.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("repeat_count"))
+                      .withColumn("last_batch", F.lit(batch_id).cast("long")))
+        table.merge(increments, combine=st.apply_once(table.keys, ["repeat_count"], [], batch_id))
+
+    first = spark.createDataFrame([(1, "20240301", "a"), (2, "20240301", "a"),
+                                   (3, "20240302", "b")], schema)
+    apply(first, 0)
+    apply(first, 0)  # a finished batch replayed after a restart
+    second = spark.createDataFrame([(2, "20240301", "a"), (4, "20240301", "a")], schema)
+    apply(second, 1, stop_before_totals=True)  # stopped between the two writes
+    apply(second, 1)
+    got = {(r.day, r.scode): r.repeat_count for r in table.read().collect()}
+    assert got == {("20240301", "a"): 3, ("20240302", "b"): 1}
