@@ -100,8 +100,17 @@ def _rule_codes(rules: DataFrame, sign_rule: str = "exact") -> DataFrame:
                     F.explode("codes").alias("code")))
 
 
-def _match(profiles: DataFrame, rules: DataFrame, sign_rule: str) -> DataFrame:
-    rule_codes = sized_broadcast(_rule_codes(rules, sign_rule))
+def list_rule_codes(rules: DataFrame) -> DataFrame:
+    """Broadcast-ready codes of the active list rules (size-checked and persisted).
+
+    Rules apply from every day, so a daily pipeline computes this once.
+    """
+    return sized_broadcast(_rule_codes(active_rules(rules), "exact"))
+
+
+def _match(profiles: DataFrame, rules: DataFrame, sign_rule: str,
+           codes: DataFrame | None = None) -> DataFrame:
+    rule_codes = codes if codes is not None else sized_broadcast(_rule_codes(rules, sign_rule))
     held = profiles.select("scode", "scode_type", F.explode("segment_list").alias("code"))
     hits = held.join(rule_codes, "code")
     counted = (hits.groupBy("scode", "scode_type", "rule_id", "custom_segment", "needed")
@@ -110,10 +119,14 @@ def _match(profiles: DataFrame, rules: DataFrame, sign_rule: str) -> DataFrame:
             .select("scode", "custom_segment", "scode_type").distinct())
 
 
-def match_list_rules(profiles: DataFrame, rules: DataFrame, run_day: str) -> DataFrame:
-    """Members of day D-1 from the D-2 profiles and the active list rules."""
+def match_list_rules(profiles: DataFrame, rules: DataFrame, run_day: str,
+                     codes: DataFrame | None = None) -> DataFrame:
+    """Members of day D-1 from the D-2 profiles and the active list rules.
+
+    ``codes`` passes ``list_rule_codes(rules)`` computed earlier.
+    """
     label = shift(check_day(run_day), -1)
-    return (_match(profiles, active_rules(rules), "exact")
+    return (_match(profiles, active_rules(rules), "exact", codes)
             .select("scode", "custom_segment", F.lit(label).alias("day"), "scode_type"))
 
 
@@ -177,10 +190,12 @@ def active_query_rules(query_rules: DataFrame) -> list[tuple[str, str]]:
 
 
 def run_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
-                    run_day: str, session: SparkSession | None = None) -> DataFrame:
+                    run_day: str, session: SparkSession | None = None,
+                    queries: list[tuple[str, str]] | None = None) -> DataFrame:
     """Members of day D-1 from every active stored query bound to day D-2.
 
     Returns distinct ``(scode, custom_segment, day, scode_type)``; the type may be NULL.
+    ``queries`` passes ``active_query_rules(query_rules)`` read earlier.
     """
     check_day(run_day)
     data_day, label = shift(run_day, -2), shift(run_day, -1)
@@ -188,7 +203,7 @@ def run_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
     parts = [session.sql(bind_day(normalize_query(q), data_day))
              .select(F.col("scode").cast("string").alias("scode"),
                      F.lit(code).alias("custom_segment"))
-             for code, q in active_query_rules(query_rules)]
+             for code, q in (queries if queries is not None else active_query_rules(query_rules))]
     if not parts:
         return session.createDataFrame([], "scode string, custom_segment string, day string, "
                                            "scode_type string")

@@ -165,6 +165,8 @@ class DailyPipeline:
         self.warehouse = warehouse
         self.id_mode = id_mode
         self._rule_session: SparkSession | None = None
+        self._rules = None
+        self._custom: DataFrame | None = None
 
     @property
     def rule_session(self) -> SparkSession:
@@ -172,11 +174,26 @@ class DailyPipeline:
             self._rule_session = rules.rule_session(self.spark, self.sources)
         return self._rule_session
 
+    # Rules apply from every day of the rule tables, so what is derived from them
+    # is computed once per pipeline and reused for every day it runs.
+    def _rule_inputs(self):
+        if self._rules is None:
+            self._rules = (rules.list_rule_codes(self.sources.list_rules),
+                           rules.active_query_rules(self.sources.query_rules))
+        return self._rules
+
+    def custom_entries(self) -> DataFrame:
+        """Exposed dictionary entries of the active rule codes (persisted once)."""
+        if self._custom is None:
+            self._custom = dic.custom_entries(rule_codes(self.sources)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+        return self._custom
+
     def build_dictionary(self, day: str, custom_entries: bool = False,
                          category_day: str | None = None) -> DataFrame:
         """Write the dictionary of ``day`` and return it as stored."""
         s = self.sources
-        extra = [dic.custom_entries(rule_codes(s))] if custom_entries else None
+        extra = [self.custom_entries()] if custom_entries else None
         built = dic.build_dictionary(self.spark, s.target_segments, s.category_info, s.admin_codes,
                                      s.brand_codes, day, category_day=category_day, extra=extra)
         self.warehouse.write_day(built, "dictionary", day)
@@ -186,9 +203,11 @@ class DailyPipeline:
         """Write the members of D-1 from stored profiles of D-2 and the active rules."""
         check_day(run_day)
         profiles = self.warehouse.read_day("profiles", shift(run_day, -2))
-        listed = rules.match_list_rules(profiles, self.sources.list_rules, run_day)
+        listed = rules.match_list_rules(profiles, self.sources.list_rules, run_day,
+                                        codes=self._rule_inputs()[0])
         queried = rules.run_query_rules(self.spark, self.sources, self.sources.query_rules,
-                                        run_day, session=self.rule_session)
+                                        run_day, session=self.rule_session,
+                                        queries=self._rule_inputs()[1])
         label = shift(run_day, -1)
         self.warehouse.write_day(rules.union_members(listed, queried), "members", label)
         return self.warehouse.read_day("members", label)
