@@ -233,7 +233,16 @@ def build_member_lists(spark, source_dir, day=RUN_DAY):
 
 
 def run_day(spark, source_dir, day=RUN_DAY):
-    return _pipeline(spark, source_dir, "run-day").run_day(day)
+    """The three daily jobs for ``day`` on a store that holds the profiles of D-2.
+
+    The profiles of D-2 are written first, as the profile job builds them, so
+    list rules have the profiles they read; then dictionary, members and
+    profiles of ``day`` run in order.
+    """
+    pipe = _pipeline(spark, source_dir, "run-day")
+    model = DailyModel(spark, pipe.sources)
+    pipe.warehouse.write_day(model.profiles(shift(day, -2)), "profiles", shift(day, -2))
+    return pipe.run_day(day)
 
 
 def backfill_days(spark, source_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST):
