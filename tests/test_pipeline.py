@@ -172,3 +172,23 @@ def test_stream_totals_count_each_event_once_on_replay(spark, tmp_path):
     apply(second, 1)
     got = {(r.day, r.scode): r.repeat_count for r in table.read().collect()}
     assert got == {("20240301", "a"): 3, ("20240302", "b"): 1}
+
+
+def test_day_partitioned_inputs_prune_and_match(spark, tmp_path):
+    flat = SourceTables(spark, data_dir(SMALL))
+    folder = tmp_path / "partitioned"
+    for name in ("retargeting_events", "persona_count", "user_activity", "predict_segments",
+                 "geo_locations", "prediction_carrier", "category_info", "list_rules",
+                 "query_rules"):
+        flat.table(name).write.partitionBy("day").parquet(str(folder / name))
+    for name in ("target_segments", "admin_codes", "brand_codes"):
+        flat.table(name).write.parquet(str(folder / f"{name}.parquet"))
+    split = SourceTables(spark, str(folder))
+    events = split.retargeting_events
+    plan = _plan(pur.high_value_buyers(events, "20240315"))
+    assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
+    assert _rows(pur.high_value_buyers(events, "20240315")) == \
+        _rows(pur.high_value_buyers(flat.retargeting_events, "20240315"))
+    day = jobs.RUN_DAY
+    assert _rows(DailyModel(spark, split).profiles(day)) == _rows(DailyModel(spark, flat).profiles(day))
+    assert _rows(DailyModel(spark, split).members(day)) == _rows(DailyModel(spark, flat).members(day))
