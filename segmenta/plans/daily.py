@@ -125,14 +125,15 @@ class DailyModel:
     # ---- the loop ----------------------------------------------------------------
     def exposed_rule_codes(self, dictionary: DataFrame) -> DataFrame:
         """Active rule codes that the dictionary exposes (a few hundred rows at most)."""
+        # Both sides are small; adaptive execution picks the join from their real sizes.
         return rule_codes(self.sources).join(
-            sized_broadcast(dic.exposed_codes(dictionary).withColumnRenamed("segment",
-                                                                            "custom_segment")),
+            dic.exposed_codes(dictionary).withColumnRenamed("segment", "custom_segment"),
             "custom_segment", "left_semi")
 
-    def members_matter(self, day: str) -> bool:
+    def members_matter(self, day: str, dictionary: DataFrame | None = None) -> bool:
         """Whether members of D-1 can change the profiles of ``day``."""
-        return not self.exposed_rule_codes(self.dictionary(day)).isEmpty()
+        return not self.exposed_rule_codes(
+            dictionary if dictionary is not None else self.dictionary(day)).isEmpty()
 
     def _members_for_profiles(self, day: str, dictionary: DataFrame) -> DataFrame:
         """Members of D-1, or none when no active rule code is exposed on ``day``.
