@@ -466,37 +466,45 @@ def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
 # ---- streaming ---------------------------------------------------------------------------
 
 def _stream_paths(spark, source_dir, purpose):
+    """Source path, a fresh output folder, and buckets sized from the events per day."""
+    from segmenta.streaming import events as st
+
     root = scratch_path(spark, purpose)
-    return _sources(spark, source_dir).path("retargeting_events"), root
+    sources = _sources(spark, source_dir)
+    days = sources.retargeting_events.select("day").distinct().count()
+    source = sources.path("retargeting_events")
+    return source, root, st.buckets_for(spark, source, days)
 
 
 def stream_events_ingest(spark, source_dir):
     from segmenta.streaming import events as st
 
-    source, root = _stream_paths(spark, source_dir, "stream-ingest")
-    st.ingest_stream(spark, source, f"{root}/events", f"{root}/quarantine", f"{root}/_checkpoint")
-    return st.UpsertTable(spark, f"{root}/events", st.CLEAN_EVENTS, ["day", "event_id"]).read()
+    source, root, buckets = _stream_paths(spark, source_dir, "stream-ingest")
+    st.ingest_stream(spark, source, f"{root}/events", f"{root}/quarantine", f"{root}/_checkpoint",
+                     buckets=buckets)
+    return st.UpsertTable(spark, f"{root}/events", st.CLEAN_EVENTS, ["day", "event_id"],
+                          buckets).read()
 
 
 def stream_high_value_buyers(spark, source_dir):
     from segmenta.streaming import events as st
 
-    source, root = _stream_paths(spark, source_dir, "stream-high-value")
-    st.high_value_stream(spark, source, root, f"{root}/_checkpoint")
-    return st.high_value_table(spark, root).read().drop("last_batch")
+    source, root, buckets = _stream_paths(spark, source_dir, "stream-high-value")
+    st.high_value_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
+    return st.high_value_table(spark, root, buckets).read().drop("last_batch")
 
 
 def stream_repeat_buyers(spark, source_dir):
     from segmenta.streaming import events as st
 
-    source, root = _stream_paths(spark, source_dir, "stream-repeat")
-    st.repeat_buyer_stream(spark, source, root, f"{root}/_checkpoint")
-    return st.repeat_buyers_from(st.repeat_count_table(spark, root).read())
+    source, root, buckets = _stream_paths(spark, source_dir, "stream-repeat")
+    st.repeat_buyer_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
+    return st.repeat_buyers_from(st.repeat_count_table(spark, root, buckets).read())
 
 
 def stream_purchase_summary(spark, source_dir):
     from segmenta.streaming import events as st
 
-    source, root = _stream_paths(spark, source_dir, "stream-summary")
-    st.purchase_totals_stream(spark, source, root, f"{root}/_checkpoint")
-    return st.purchase_summary_from(st.buyer_totals_table(spark, root).read())
+    source, root, buckets = _stream_paths(spark, source_dir, "stream-summary")
+    st.purchase_totals_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
+    return st.purchase_summary_from(st.buyer_totals_table(spark, root, buckets).read())

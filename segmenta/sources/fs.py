@@ -42,6 +42,14 @@ def files_with_suffix(spark: SparkSession, path: str, suffix: str) -> list[str]:
             if s.getPath().getName().endswith(suffix)]
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes under ``path`` (a file or a folder tree); 0 when it does not exist."""
+    fs, hpath = _path(spark, path)
+    if not fs.exists(hpath):
+        return 0
+    return int(fs.getContentSummary(hpath).getLength())
+
+
 def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _path(spark, path)
     fs.create(hpath, True).close()

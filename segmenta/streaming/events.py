@@ -60,6 +60,19 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
+# Aimed size of one (day, bucket) partition when buckets are sized from the data.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+
+def buckets_for(spark: SparkSession, source: str, days: int,
+                target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Buckets per day so one partition holds about ``target_bytes`` of source data."""
+    size = fs.total_bytes(spark, source)
+    per_day = size / max(days, 1)
+    return int(max(1, min(MAX_BUCKETS, -(-per_day // target_bytes))))
+
+
 def with_field(schema: StructType, name: str, dtype) -> StructType:
     """A new schema with one more nullable field (the input schema is left unchanged)."""
     return StructType(list(schema.fields) + [StructField(name, dtype, True)])
