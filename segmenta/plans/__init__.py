@@ -1,0 +1 @@
+"""Jobs: the daily model and pipeline, rule registration, event loads, runnable jobs."""
