@@ -86,3 +86,39 @@ def test_preview_is_ordered_by_price(spark, duck_sf001):
     assert prices == sorted(prices, reverse=True)
     sql = reference_sql("high_value_preview", day=EVENT)
     assert spark_rows(df, df.columns) == duck_rows(duck_sf001, sql, df.columns)
+
+
+def _profiles_without_custom_sql(day: str) -> str:
+    # Valid only when no active rule code is exposed, which the test checks first.
+    parts = [reference_sql("activity_segments", day=day, prev_day=shift(day, -1)),
+             reference_sql("persona_segments", day=day),
+             reference_sql("location_segments", day=day),
+             reference_sql("predicted_segments", day=day),
+             reference_sql("carrier_segments", day=day)]
+    pairs = " UNION ".join(f"SELECT scode, segment FROM ({p}) s{i}" for i, p in enumerate(parts))
+    classify = reference_sql("classify_ids").replace(
+        reference_sql("device_ids"), "SELECT DISTINCT scode FROM kept")
+    return f"""
+        WITH pairs AS ({pairs}),
+        exposed AS (SELECT DISTINCT new_code FROM ({reference_sql("dictionary", day=day)}) d
+                    WHERE exposure = 'yes'),
+        kept AS (SELECT * FROM pairs WHERE scode IS NOT NULL AND NOT starts_with(scode, 'CID')
+                 AND segment IS NOT NULL AND segment <> ''
+                 AND segment IN (SELECT new_code FROM exposed)),
+        typed AS ({classify})
+        SELECT kept.scode, list_sort(list(DISTINCT kept.segment)) AS segment_list,
+               '{day}' AS day, typed.scode_type
+        FROM kept JOIN typed USING (scode)
+        WHERE typed.scode_type IN ('idfa', 'adid')
+        GROUP BY kept.scode, typed.scode_type
+    """
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_profiles_match_composed_sql(spark, scale):
+    from segmenta.plans.daily import DailyModel
+    from segmenta.sources.tables import SourceTables
+
+    model = DailyModel(spark, SourceTables(spark, data_dir(scale)))
+    assert not model.members_matter(RUN)
+    assert_same_rows(model.profiles(RUN), duck(data_dir(scale)), _profiles_without_custom_sql(RUN))
