@@ -192,3 +192,16 @@ def test_day_partitioned_inputs_prune_and_match(spark, tmp_path):
     day = jobs.RUN_DAY
     assert _rows(DailyModel(spark, split).profiles(day)) == _rows(DailyModel(spark, flat).profiles(day))
     assert _rows(DailyModel(spark, split).members(day)) == _rows(DailyModel(spark, flat).members(day))
+
+
+def test_skewed_keys_are_reduced_before_the_shuffle(spark):
+    # One event id or device may hold a large share of rows: each plan must combine
+    # rows per key inside tasks before exchanging them.
+    events = SourceTables(spark, data_dir("sf0.01")).retargeting_events
+    for df, partial in ((pur.clean_events(events), "partial_max_by"),
+                        (pur.repeat_buyers(events, "20240315"), "partial_count"),
+                        (pur.purchase_daily_summary(events), "partial_first"),
+                        (pur.heavy_devices(events, "20240315"), "partial_count")):
+        plan = _plan(df)
+        assert partial in plan, partial
+        assert plan.index(partial) > plan.index("Exchange hashpartitioning")
