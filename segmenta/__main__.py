@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     back.add_argument("--first", required=True)
     back.add_argument("--last", required=True)
     one.add_argument("name", choices=_job_names())
-    one.add_argument("--output", required=True)
+    one.add_argument("--output", required=True, help="new folder for the result")
     one.add_argument("--day", help="run day, when the job takes one")
     args = parser.parse_args(argv)
 
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     fn = getattr(jobs, args.name)
     kwargs = {"day": args.day} if args.day and "day" in inspect.signature(fn).parameters else {}
-    fn(spark, args.source, **kwargs).write.mode("overwrite").parquet(args.output)
+    fn(spark, args.source, **kwargs).write.mode("errorifexists").parquet(args.output)
     return 0
 
 

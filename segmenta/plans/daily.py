@@ -261,11 +261,12 @@ class DailyPipeline:
     def export_dictionary(self, day: str, path: str) -> str:
         """Write the stored dictionary of ``day`` as one UTF-8 CSV file with a header.
 
-        NULL becomes an empty field. Returns the path of the CSV file.
+        ``path`` must not exist yet. NULL becomes an empty field. Returns the path
+        of the CSV file.
         """
         rows = self.warehouse.read_day("dictionary", day).select(*dic.DICTIONARY_COLUMNS)
         # The CSV writer trims values by default; names keep their spaces.
-        (rows.coalesce(1).write.mode("overwrite").option("header", True)
+        (rows.coalesce(1).write.mode("errorifexists").option("header", True)
          .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
         return fs.files_with_suffix(self.spark, path, ".csv")[0]

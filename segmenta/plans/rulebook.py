@@ -30,7 +30,7 @@ class RuleBook:
     def seeded(cls, spark: SparkSession, sources: SourceTables, warehouse: Warehouse) -> "RuleBook":
         """A rule book whose tables start as copies of the input rule tables."""
         for table in ("list_rules", "query_rules"):
-            (sources.table(table).write.mode("overwrite").partitionBy("day")
+            (sources.table(table).write.mode("errorifexists").partitionBy("day")
              .parquet(warehouse.table_path(table)))
             for day in warehouse_days(sources.table(table)):
                 # Mark each copied day complete for readers of the store.

@@ -65,6 +65,8 @@ def insert_day(spark: SparkSession, df: DataFrame, name: str, day: str) -> None:
     finally:
         if previous is not None:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        else:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         spark.catalog.dropTempView(view)
 
 
@@ -83,10 +85,6 @@ def register_partitions(spark: SparkSession, name: str, spec: dict | str | None
     spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS PARTITION ({values})")
 
 
-def drop_table(spark: SparkSession, name: str) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-
-
 def brand_codes_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Ready-made brand entries kept as a CSV whose first column is a row index."""
     return read_csv_table(spark, path, BRAND_CODES)

@@ -13,8 +13,7 @@ from conftest import data_dir
 
 
 def test_insert_day_replaces_one_day(spark, tmp_path):
-    name = "segmenta_test_members"
-    catalog.drop_table(spark, name)
+    name = f"segmenta_test_members_{tmp_path.name.replace('-', '_')}"
     catalog.ensure_table(spark, name, MEMBERS, ["day", "scode_type"], str(tmp_path / "members"))
     catalog.ensure_table(spark, name, MEMBERS, ["day", "scode_type"], str(tmp_path / "members"))
     rows = [("a", "c1", "20240301", "idfa"), ("b", "c1", "20240301", "adid"),
@@ -31,7 +30,7 @@ def test_insert_day_replaces_one_day(spark, tmp_path):
     catalog.register_partitions(spark, name, "day=20240303/scode_type=idfa")
     catalog.register_partitions(spark, name)
     assert catalog.read_table(spark, f"select count(*) as n from {name}").first().n == 2
-    catalog.drop_table(spark, name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def test_brand_entries_from_csv(spark, tmp_path):
