@@ -114,13 +114,10 @@ class DailyModel:
         """Profiles of ``day``, as the profile job builds them."""
         check_day(day)
         if day not in self._profiles:
-            if self.first_day is None or day < self.first_day:
-                self._profiles[day] = self.spark.createDataFrame([], PROFILES)
-            else:
-                dictionary = self.dictionary(day)
-                members = self._members_for_profiles(day, dictionary)
-                self._profiles[day] = prof.build_profiles(self.sources, dictionary, members, day,
-                                                          self.id_mode)
+            dictionary = self.dictionary(day)
+            members = self._members_for_profiles(day, dictionary)
+            self._profiles[day] = prof.build_profiles(self.sources, dictionary, members, day,
+                                                      self.id_mode)
         return self._profiles[day]
 
     # ---- the loop ----------------------------------------------------------------
@@ -149,6 +146,9 @@ class DailyModel:
         return members.join(sized_broadcast(exposed), "custom_segment", "left_semi")
 
     def _profiles_for_rules(self, day: str) -> DataFrame:
+        # The loop ends before the first source day: no profile exists there.
+        if self.first_day is None or day < self.first_day:
+            return self.spark.createDataFrame([], PROFILES)
         profiles = self.profiles(day)
         if day in self._members:
             # These profiles followed the loop themselves: cut the lineage before reuse.

@@ -205,3 +205,15 @@ def test_skewed_keys_are_reduced_before_the_shuffle(spark):
         plan = _plan(df)
         assert partial in plan, partial
         assert plan.index(partial) > plan.index("Exchange hashpartitioning")
+
+
+def test_backfill_equals_the_recursive_model(spark):
+    # Both follow the two-day loop: written day by day, or derived recursively.
+    source = SourceTables(spark, data_dir(SMALL))
+    model = DailyModel(spark, source, custom_entries=True)
+    first = model.first_day
+    last = shift(first, 5)
+    pipe = _pipeline(spark)
+    written = pipe.backfill(first, last).where(F.col("day") == last)
+    assert _rows(written) == _rows(model.profiles(last))
+    assert _rows(pipe.warehouse.read_day("members", shift(last, -1))) == _rows(model.members(last))
