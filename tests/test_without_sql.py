@@ -248,3 +248,70 @@ def test_audience_churn_by_brute_force(spark, model):
     got = {r.custom_segment: (r.entered, r.left, r.stayed)
            for r in jobs.audience_churn(spark, data_dir(MID)).collect()}
     assert got == want
+
+
+def _source_pairs(model, day):
+    from segmenta.operators import profiles as prof
+
+    pairs = prof.source_pairs(model.sources, model.dictionary(day), model.members(day), day,
+                              distinct=True)
+    return {name: {(r.scode, r.segment) for r in df.collect()} for name, df in pairs.items()}
+
+
+def test_source_reports_by_brute_force(spark, model):
+    day = jobs.RUN_DAY
+    pairs = _source_pairs(model, day)
+    custom = {(s, c) for s, c, _ in
+              [(r.scode, r.custom_segment, r.scode_type) for r in model.members(day).collect()]
+              if s is not None}
+    assert pairs["custom"] == custom
+    counts = Counter((s, name) for name, ps in pairs.items() for s, _ in ps)
+    got = {(r.scode, r.source): r.segments for r in jobs.segment_counts_by_source(
+        spark, data_dir(MID)).collect()}
+    assert got == dict(counts)
+    exposed = {r.new_code for r in model.dictionary(day).collect() if r.exposure == "yes"}
+    union = {p for ps in pairs.values() for p in ps
+             if p[0] is not None and not p[0].startswith("CID") and p[1]}
+    got = {(r.scode, r.segment) for r in jobs.restrict_to_dictionary(spark, data_dir(MID)).collect()}
+    assert got == {p for p in union if p[1] in exposed}
+    merged = defaultdict(set)
+    for s, c in union:
+        merged[s].add(c)
+    got = {r.scode: r.segment_list for r in jobs.merge_segments(spark, data_dir(MID)).collect()}
+    assert got == {s: sorted(c) for s, c in merged.items()}
+
+
+def test_member_lists_by_brute_force(spark, model):
+    rows = [r for r in model.members(jobs.RUN_DAY).collect()
+            if r.scode is not None and r.scode_type is not None]
+    want = defaultdict(set)
+    for r in rows:
+        want[(r.scode, r.scode_type, r.day)].add(r.custom_segment)
+    got = {(r.scode, r.scode_type, r.day): r.segment_list
+           for r in jobs.build_member_lists(spark, data_dir(MID)).collect()}
+    assert got == {k: sorted(v) for k, v in want.items()}
+
+
+def test_daily_buyers_and_audience_sketches_are_close(spark, model, duck_sf001):
+    exact = dict(duck_sf001.sql(
+        "SELECT day, count(DISTINCT deviceid) FROM retargeting_events WHERE event_name = 'purchase' "
+        "AND deviceid <> '-' AND platform IS NOT NULL AND platform <> 'null' GROUP BY day").fetchall())
+    got = {r.day: r.buyers_est for r in jobs.approx_daily_buyers(spark, data_dir(MID)).collect()}
+    assert got.keys() == exact.keys()
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= max(0.02 * n, 1)
+    sets = defaultdict(set)
+    for r in model.members(jobs.RUN_DAY).collect():
+        if r.scode is not None:
+            sets[r.custom_segment].add(r.scode)
+    got = {r.custom_segment: r.devices_est
+           for r in sketches.approx_audience_sizes(model.members(jobs.RUN_DAY)).collect()}
+    assert got.keys() == sets.keys()
+    for code, members_of in sets.items():
+        assert abs(got[code] - len(members_of)) <= max(0.02 * len(members_of), 1)
+    codes = sorted(sets)[:2]
+    union = sketches.approx_union_size(sketches.distinct_sketches(
+        model.members(jobs.RUN_DAY).where(F.col("scode").isNotNull()), "custom_segment", "scode"),
+        codes)
+    true = len(sets[codes[0]] | sets[codes[1]])
+    assert abs(union - true) <= max(0.02 * true, 1)
