@@ -315,3 +315,44 @@ def test_daily_buyers_and_audience_sketches_are_close(spark, model, duck_sf001):
         codes)
     true = len(sets[codes[0]] | sets[codes[1]])
     assert abs(union - true) <= max(0.02 * true, 1)
+
+
+def test_unknown_code_rates_by_brute_force(spark, model, duck_sf001):
+    from segmenta.operators import reference_sql
+
+    day, prev = jobs.RUN_DAY, shift(jobs.RUN_DAY, -1)
+    raw = duck_sf001.sql(f"""
+        SELECT 'activity' AS source, deviceid AS scode, CAST(unnest(map_keys(cate_map_coupang)) AS VARCHAR) AS code
+          FROM user_activity WHERE day = '{prev}' AND cate_map_coupang IS NOT NULL
+        UNION SELECT 'activity', deviceid, CAST(unnest(map_keys(brand_map)) AS VARCHAR)
+          FROM user_activity WHERE day = '{prev}' AND brand_map IS NOT NULL
+        UNION SELECT 'persona', scode, segment FROM ({reference_sql("persona_segments", day=day)}) p
+        UNION SELECT 'location', scode, segment FROM ({reference_sql("location_segments", day=day)}) l
+        UNION SELECT 'prediction', scode, segment FROM ({reference_sql("predicted_segments", day=day)}) t
+        UNION SELECT 'carrier', scode, CAST(pred_carrier AS VARCHAR) FROM prediction_carrier
+          WHERE day = (SELECT max(day) FROM prediction_carrier WHERE day <= '{day}')
+            AND pred_carrier IS NOT NULL
+    """).fetchall()
+    pairs = {(s, scode, code) for s, scode, code in raw if code is not None}
+    pairs |= {("custom", r.scode, r.custom_segment) for r in model.members(day).collect()
+              if r.custom_segment is not None}
+    entries = [r for r in model.dictionary(day).collect() if r.exposure == "yes"]
+    by_table = defaultdict(set)
+    for r in entries:
+        by_table[r.table_name].add(r.old_code)
+    codes = {r.new_code for r in entries}
+
+    def known(source, code):
+        if source == "activity":
+            return code in by_table["rt_category_info_coupang"]
+        if source == "carrier":
+            return code in by_table["prediction_carrier"]
+        return code in codes
+
+    want = {}
+    for source in {p[0] for p in pairs}:
+        mine = [p for p in pairs if p[0] == source]
+        unknown = sum(not known(source, p[2]) for p in mine)
+        want[source] = (len(mine), unknown)
+    got = {r.source: (r.pairs, r.unknown) for r in jobs.unknown_code_rates(spark, data_dir(MID)).collect()}
+    assert got == want
