@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import latest_snapshot, shift
+from segmenta.functions.days import latest_snapshot
 from segmenta.functions.joins import sized_broadcast
 
 # Additive smoothing of segment frequencies in the lift weights.
@@ -47,14 +47,17 @@ def lookalike_audience(profiles: DataFrame, members: DataFrame, audience: str,
     Returns ``(custom_segment, scode, scode_type, score, origin)`` with origin
     ``member`` or ``lookalike``.
     """
+    # Profiles, seeds and scores are each read several times below: materialize once.
     seeds = (members.where((F.col("custom_segment") == audience) & F.col("scode").isNotNull())
-             .select("scode").distinct())
-    held = profiles.select("scode", "scode_type", F.explode("segment_list").alias("segment"))
+             .select("scode").distinct().checkpoint(eager=True))
+    held = (profiles.select("scode", "scode_type", F.explode("segment_list").alias("segment"))
+            .checkpoint(eager=True))
     weights = sized_broadcast(segment_lift_weights(held.select("scode", "segment"), seeds,
                                                    smoothing))
     scores = (held.join(weights, "segment").groupBy("scode", "scode_type")
               .agg(F.sum("weight").alias("score")))
-    scored = scores.join(seeds.withColumn("is_seed", F.lit(True)), "scode", "left")
+    scored = (scores.join(seeds.withColumn("is_seed", F.lit(True)), "scode", "left")
+              .checkpoint(eager=True))
     seed_count = seeds.count()
     others = scored.where(F.col("is_seed").isNull())
     other_count = others.count()
@@ -66,8 +69,8 @@ def lookalike_audience(profiles: DataFrame, members: DataFrame, audience: str,
     else:
         cut = others.agg(F.percentile_approx("score", 1.0 - wanted / other_count, 10_000)).first()[0]
         chosen = others.where(F.col("score") >= cut)
-    member_rows = profiles.select("scode", "scode_type").join(seeds, "scode") \
-        .join(scores.select("scode", "score"), "scode", "left")
+    member_rows = (held.select("scode", "scode_type").distinct().join(seeds, "scode")
+                   .join(scored.select("scode", "score"), "scode", "left"))
     return (member_rows.select(F.lit(audience).alias("custom_segment"), "scode", "scode_type",
                                F.coalesce("score", F.lit(0.0)).alias("score"),
                                F.lit("member").alias("origin"))
@@ -126,9 +129,13 @@ def predict_from_rates(rates: DataFrame, codes: DataFrame, devices: DataFrame,
     # The top_k most common targets (a top-k is the point here) as a literal list.
     popular = [r.target for r in
                rates.orderBy(F.col("base_rate").desc(), "target").limit(top_k).collect()]
-    common = (devices.select("scode", F.explode(F.array(*[F.lit(t) for t in popular])).alias("target"))
-              .join(table, "target").select("scode", "target", F.col("base_rate").alias("p")))
-    best = own.unionByName(common).groupBy("scode", "target").agg(F.max("p").alias("p"))
+    candidates = own
+    if popular:
+        common = (devices.select("scode", F.explode(F.array(*[F.lit(t) for t in popular]))
+                                 .alias("target"))
+                  .join(table, "target").select("scode", "target", F.col("base_rate").alias("p")))
+        candidates = own.unionByName(common)
+    best = candidates.groupBy("scode", "target").agg(F.max("p").alias("p"))
     ranked = best.groupBy("scode").agg(F.slice(F.sort_array(F.collect_list(
         F.struct(F.col("p").alias("probability"), F.col("target").alias("segment"))), asc=False),
         1, top_k).alias("best"))
