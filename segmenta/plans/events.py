@@ -9,6 +9,7 @@ files leaves one copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from segmenta.operators.purchases import clean_events, quarantine
@@ -17,11 +18,19 @@ from segmenta.sources.warehouse import Warehouse
 
 
 def ingest_events(spark: SparkSession, raw: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Load raw events (read with the declared schema) into the clean table."""
-    clean = clean_events(raw).select(*[f.name for f in CLEAN_EVENTS.fields]).checkpoint(eager=True)
+    """Load raw events (read with the declared schema) into the clean table.
+
+    The clean rows are computed and written once; the quarantine is then read
+    back from the days just written (partition-pruned), so no second pass over
+    the raw input and no extra copy of the clean table is needed.
+    """
+    clean = clean_events(raw).select(*[f.name for f in CLEAN_EVENTS.fields])
     (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(warehouse.table_path("events")))
-    (quarantine(clean).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Day values of the load: one per partition day, a short list.
+    days = [r.day for r in raw.select("day").distinct().collect()]
+    written = read_clean_events(spark, warehouse).where(F.col("day").isin(days))
+    (quarantine(written).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(warehouse.table_path("quarantine")))
     return read_clean_events(spark, warehouse)
 

@@ -356,3 +356,16 @@ def test_unknown_code_rates_by_brute_force(spark, model, duck_sf001):
         want[source] = (len(mine), unknown)
     got = {r.source: (r.pairs, r.unknown) for r in jobs.unknown_code_rates(spark, data_dir(MID)).collect()}
     assert got == want
+
+
+def test_ingest_quarantines_bad_prices(spark, duck_sf001):
+    from segmenta.plans.events import ingest_events, read_quarantine
+
+    store = Warehouse(spark, scratch_path(spark, "ingest-test"))
+    clean = ingest_events(spark, SourceTables(spark, data_dir(MID)).retargeting_events, store)
+    bad = read_quarantine(spark, store)
+    want = {r.event_id for r in clean.where(F.col("price").isNotNull()
+                                            & F.col("price_value").isNull()).collect()}
+    assert {r.event_id for r in bad.collect()} == want and want
+    assert {r.reason for r in bad.collect()} == {"bad_price"}
+    assert clean.count() == clean.select("event_id").distinct().count()
