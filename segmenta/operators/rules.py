@@ -221,10 +221,11 @@ def check_query(session: SparkSession, query: str, day: str) -> str | None:
     if "scode" not in df.columns:
         return "no_scode"
     try:
-        empty = df.select("scode").isEmpty()
+        # Run the whole query: an error in any row means the rule fails.
+        rows = df.select("scode").count()
     except Exception:
         return "fails"
-    return "empty" if empty else None
+    return "empty" if rows == 0 else None
 
 
 def validate_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
