@@ -223,3 +223,27 @@ def test_purchase_band_and_repeats(spark):
     assert hv == [("dev-a", 10000001.0), ("dev-c", 1.5e7)]
     rep = {r.scode: r.repeat_count for r in pur.repeat_buyers(events, "20240315").collect()}
     assert rep == {"dev-a": 3, "dev-e": 3}
+
+
+def test_query_rule_validation(spark, tmp_path):
+    t = dt.datetime(2024, 3, 13, 10, 0)
+    rows = {  # made-up events and rules for this test
+        "retargeting_events": [(1, IDFA_ID, "iOS", "purchase", "N/A", t, "20240313"),
+                               (2, ADID_ID, "Android", "purchase", "20000000", t, "20240313")],
+        "query_rules": [
+            ("q1", "use", "select deviceid as scode from retargeting_events where day = '{day}' "
+                          "and cast(price as double) > 10000000", "20240301"),
+            ("q2", "use", "select deviceid from retargeting_events where day = '{day}'", "20240301"),
+            ("q3", "stop", "select deviceid as scode from retargeting_events where day = '19990101'",
+             "20240301"),
+            ("q4", "use", "select scode from missing_table", "20240301"),
+        ],
+    }
+    source = write_inputs(spark, str(tmp_path), rows)
+    got = {(r.custom_segment, r.problem) for r in
+           rules.validate_query_rules(spark, source, source.query_rules, "20240315").collect()}
+    assert got == {("q2", "no_scode"), ("q3", "empty"), ("q4", "fails")}
+    members = rules.run_query_rules(spark, source, source.query_rules.where("custom_segment = 'q1'"),
+                                    "20240315").collect()
+    assert [(r.scode, r.custom_segment, r.day, r.scode_type) for r in members] == \
+        [(ADID_ID, "q1", "20240314", "adid")]
