@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from segmenta.sources import fs
+from segmenta.sources import catalog, fs
 from segmenta.sources.schemas import DICTIONARY, LIST_RULES, MEMBER_LISTS, MEMBERS, PROFILES, \
     QUERY_RULES, CLEAN_EVENTS
 
@@ -82,6 +82,23 @@ class Warehouse:
                 .load([self.day_path(table, d) for d in days])
                 .select(*[f.name for f in schema.fields]))
 
+    def publish(self, prefix: str = "") -> list[str]:
+        """Declare every table of the store in the catalog and make its days visible.
+
+        Tables are external (their location is this store), named ``prefix + table``.
+        Returns the table names.
+        """
+        names = []
+        for table, (schema, sub) in TABLES.items():
+            if not fs.exists(self.spark, self.table_path(table)):
+                continue
+            name = f"{prefix}{table}"
+            parts = ["day"] + ([sub] if sub else [])
+            catalog.ensure_table(self.spark, name, schema, parts, self.table_path(table), self.fmt)
+            catalog.register_partitions(self.spark, name)
+            names.append(name)
+        return names
+
     # ---- run markers for resumable backfills -------------------------------
     # A day is done when its "done" marker is newer than its "started" marker;
     # markers are overwritten, never deleted.

@@ -41,3 +41,19 @@ def test_brand_entries_from_csv(spark, tmp_path):
     want = brand_entries(brands)
     assert sorted(map(tuple, back.fillna("").collect())) == sorted(map(tuple, want.fillna("").collect()))
     assert back.where(F.col("new_code").isNull()).count() == 0
+
+
+def test_store_published_as_catalog_tables(spark, tmp_path):
+    from segmenta.plans.daily import DailyPipeline
+    from segmenta.sources.warehouse import Warehouse
+
+    pipe = DailyPipeline(spark, SourceTables(spark, data_dir("sf0.001")),
+                         Warehouse(spark, str(tmp_path / "store")))
+    profiles = pipe.run_day("20240310")
+    prefix = f"segmenta_test_{tmp_path.name.replace('-', '_')}_"
+    names = pipe.warehouse.publish(prefix)
+    assert set(names) == {prefix + t for t in ("dictionary", "members", "profiles")}
+    got = spark.sql(f"SELECT count(*) AS n FROM {prefix}profiles WHERE day = '20240310'").first().n
+    assert got == profiles.count() and got > 0
+    for name in names:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
