@@ -17,6 +17,7 @@ from segmenta.sources.schemas import MEMBERS
 
 from tables import write_inputs
 
+# Device ids made up for these tests; they only have the shapes of real ones.
 IDFA_ID = "ABCDEF0123456789ABCDEF0123456789"
 ADID_ID = "aaaaaaaa-0000-4000-8000-000000000001"
 DIGITS_ID = "1" * 32
