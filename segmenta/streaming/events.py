@@ -120,9 +120,11 @@ class UpsertTable:
         full = self._with_bucket()
         if not touched or not fs.exists(self.spark, self.path):
             return self.spark.createDataFrame([], full)
-        cond = reduce(lambda a, b: a | b,
-                      [(F.col("day") == d) & (F.col("bucket") == b) for d, b in touched])
-        return self.spark.read.schema(full).parquet(self.path).where(cond) \
+        # One IN over a key made of the partition columns only: Spark turns it into a
+        # hash-set lookup and prunes partitions with it, however many are touched.
+        key = F.concat_ws("/", F.col("day"), F.col("bucket").cast("string"))
+        wanted = [f"{d}/{b}" for d, b in touched]
+        return self.spark.read.schema(full).parquet(self.path).where(key.isin(wanted)) \
             .select(*self.columns, "bucket")
 
     def merge(self, updates: DataFrame, combine=None) -> None:
