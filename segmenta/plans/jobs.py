@@ -65,51 +65,63 @@ def _device_ids(s: SourceTables) -> DataFrame:
 # ---- dictionary ------------------------------------------------------------------
 
 def target_entries(spark, source_dir):
+    """Dictionary entries of the target segment codes (propensity families hidden)."""
     return dic.target_entries(_sources(spark, source_dir).target_segments)
 
 
 def category_entries(spark, source_dir, snapshot_day=SNAPSHOT_DAY):
+    """Dictionary entries of the level-4 categories of one taxonomy snapshot."""
     return dic.category_entries(_sources(spark, source_dir).category_info, snapshot_day)
 
 
 def region_entries(spark, source_dir):
+    """Home and work dictionary entries of every region."""
     return dic.region_entries(_sources(spark, source_dir).admin_codes)
 
 
 def brand_entries(spark, source_dir):
+    """Ready-made brand dictionary entries."""
     return dic.brand_entries(_sources(spark, source_dir).brand_codes)
 
 
 def carrier_entries(spark, source_dir):
+    """The four carrier dictionary entries."""
     return dic.carrier_entries(spark)
 
 
 def build_dictionary(spark, source_dir, day=RUN_DAY):
+    """Dictionary job: write the unified dictionary of ``day`` and return it."""
     return _pipeline(spark, source_dir, "dictionary").build_dictionary(day)
 
 
 def dictionary_conflicts(spark, source_dir, day=RUN_DAY):
+    """Codes held by more than one dictionary entry of ``day``."""
     return dic.dictionary_conflicts(_model(spark, source_dir).dictionary(day))
 
 
 def category_level_entries(spark, source_dir, snapshot_day=SNAPSHOT_DAY):
+    """Dictionary entries for every level of the taxonomy snapshot."""
     return dic.category_level_entries(_sources(spark, source_dir).category_info, snapshot_day)
 
 
 def parse_segment_names(spark, source_dir):
+    """Family, leaf and keyword parts of propensity segment names."""
     return dic.parse_segment_names(_sources(spark, source_dir).target_segments)
 
 
 def segment_families(spark, source_dir):
+    """Distinct segment families, test families left out."""
     return dic.segment_families(_sources(spark, source_dir).target_segments)
 
 
 def dictionary_diff(spark, source_dir, before=DIFF_FROM, after=DIFF_TO):
+    """Entries added, removed or changed between the dictionaries of two days."""
     model = _model(spark, source_dir)
     return dic.dictionary_diff(model.dictionary(before), model.dictionary(after))
 
 
 def export_dictionary(spark, source_dir, day=RUN_DAY):
+    """Write the dictionary of ``day`` as one CSV file; returns its rows."""
     pipe = _pipeline(spark, source_dir, "export")
     pipe.build_dictionary(day)
     pipe.export_dictionary(day, scratch_path(spark, "dictionary-csv"))
@@ -119,27 +131,32 @@ def export_dictionary(spark, source_dir, day=RUN_DAY):
 # ---- ids -------------------------------------------------------------------------
 
 def classify_ids_default(spark, source_dir):
+    """Every device id with its type by the daily jobs' rule."""
     return _device_ids(_sources(spark, source_dir)).select(
         "scode", classify_ids("scode", "default").alias("scode_type"))
 
 
 def classify_ids_cased(spark, source_dir):
+    """Every device id with its type by the rule that needs a cased letter."""
     return _device_ids(_sources(spark, source_dir)).select(
         "scode", classify_ids("scode", "cased").alias("scode_type"))
 
 
 def classify_ids_charset(spark, source_dir):
+    """Every device id with its type by the character-set rule."""
     return _device_ids(_sources(spark, source_dir)).select(
         "scode", classify_ids("scode", "charset").alias("scode_type"))
 
 
 def platform_id_types(spark, source_dir):
+    """Every event platform value with the id type it implies."""
     events = _sources(spark, source_dir).retargeting_events
     return events.select("platform").distinct().select(
         "platform", platform_id_type("platform").alias("id_type"))
 
 
 def id_quality_report(spark, source_dir):
+    """Ids and rows per id class in each daily source table."""
     s = _sources(spark, source_dir)
     return rep.id_quality_report({name: (s.table(name), col) for name, col in DEVICE_SOURCES.items()})
 
@@ -147,28 +164,34 @@ def id_quality_report(spark, source_dir):
 # ---- profile sources ---------------------------------------------------------------
 
 def activity_segments(spark, source_dir, day=RUN_DAY):
+    """Exposed codes of each device's activity on D-1."""
     model = _model(spark, source_dir)
     return prof.activity_segments(model.sources.user_activity, model.dictionary(day), day)
 
 
 def persona_segments(spark, source_dir, day=RUN_DAY):
+    """Persona codes per device from the newest snapshot."""
     return prof.persona_segments(_sources(spark, source_dir).persona_count, day)
 
 
 def location_segments(spark, source_dir, day=RUN_DAY):
+    """Home and work region codes per device from the newest snapshot."""
     return prof.location_segments(_sources(spark, source_dir).geo_locations, day)
 
 
 def predicted_segments(spark, source_dir, day=RUN_DAY):
+    """Predicted target codes per device from the newest snapshot."""
     return prof.predicted_segments(_sources(spark, source_dir).predict_segments, day)
 
 
 def carrier_segments(spark, source_dir, day=RUN_DAY):
+    """Carrier code per device from the newest snapshot."""
     model = _model(spark, source_dir)
     return prof.carrier_segments(model.sources.prediction_carrier, model.dictionary(day), day)
 
 
 def custom_segments(spark, source_dir, day=RUN_DAY):
+    """Custom audience codes per device from the members of D-1."""
     return prof.custom_segments(_model(spark, source_dir).members(day))
 
 
@@ -178,27 +201,32 @@ def _all_pairs(model: DailyModel, day: str) -> dict[str, DataFrame]:
 
 
 def merge_segments(spark, source_dir, day=RUN_DAY):
+    """All six sources merged into one code list per device, before the whitelist."""
     model = _model(spark, source_dir)
     return prof.merge_segments(_all_pairs(model, day).values())
 
 
 def restrict_to_dictionary(spark, source_dir, day=RUN_DAY):
+    """Device-code pairs whose code the dictionary of ``day`` exposes."""
     model = _model(spark, source_dir)
     pairs = prof.clean_pairs(prof.stack(_all_pairs(model, day).values()))
     return prof.restrict_to_dictionary(pairs, model.dictionary(day)).distinct()
 
 
 def segment_counts_by_source(spark, source_dir, day=RUN_DAY):
+    """Distinct codes per device and source."""
     model = _model(spark, source_dir)
     return prof.segment_counts_by_source(_all_pairs(model, day))
 
 
 def unknown_code_rates(spark, source_dir, day=RUN_DAY):
+    """Share of each source's device-code pairs the exposed dictionary lacks."""
     model = _model(spark, source_dir)
     return prof.unknown_code_rates(model.sources, model.dictionary(day), model.members(day), day)
 
 
 def latest_snapshots(spark, source_dir, day=RUN_DAY):
+    """Snapshot day, rows and age of each daily source for a run on ``day``."""
     s = _sources(spark, source_dir)
     names = ["user_activity", "persona_count", "geo_locations", "predict_segments",
              "prediction_carrier", "category_info"]
@@ -226,6 +254,7 @@ def build_custom_members(spark, source_dir, day=RUN_DAY):
 
 
 def build_member_lists(spark, source_dir, day=RUN_DAY):
+    """Member-list job: each device's audience codes of D-1 as one list."""
     pipe = _pipeline(spark, source_dir, "member-lists")
     model = DailyModel(spark, pipe.sources)
     pipe.warehouse.write_day(model.members(day), "members", shift(day, -1))
@@ -246,60 +275,72 @@ def run_day(spark, source_dir, day=RUN_DAY):
 
 
 def backfill_days(spark, source_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST):
+    """Run every day of a range in order, resuming after a stop; returns the profiles."""
     return _pipeline(spark, source_dir, "backfill").backfill(first, last)
 
 
 # ---- rules -------------------------------------------------------------------------
 
 def active_rules(spark, source_dir):
+    """Stored list rules in use, from every day."""
     return rules.active_rules(_sources(spark, source_dir).list_rules)
 
 
 def search_segments(spark, source_dir, words=None, way=EXAMPLE_WAY, day=RUN_DAY):
+    """Dictionary codes whose description or name contains the words."""
     model = _model(spark, source_dir)
     return rules.search_segments(model.dictionary(day), words or EXAMPLE_WORDS, way)
 
 
 def match_list_rules(spark, source_dir, day=RUN_DAY):
+    """Members of D-1 from the profiles of D-2 and the active list rules."""
     model = _model(spark, source_dir)
     return rules.match_list_rules(model.profiles(shift(day, -2)), model.sources.list_rules, day)
 
 
 def match_any(spark, source_dir, profile_day=PROFILE_DAY):
+    """Device and rule pairs sharing any code, signs ignored."""
     model = _model(spark, source_dir)
     return rules.match_any(model.profiles(profile_day), model.sources.list_rules)
 
 
 def run_query_rules(spark, source_dir, day=RUN_DAY):
+    """Members of D-1 from the active stored queries bound to D-2."""
     s = _sources(spark, source_dir)
     return rules.run_query_rules(spark, s, s.query_rules, day)
 
 
 def merge_audiences(spark, source_dir, day=RUN_DAY):
+    """Each device's audience codes of D-1 collected into one list."""
     return rules.merge_audiences(_model(spark, source_dir).members(day))
 
 
 def audience_sizes(spark, source_dir, day=RUN_DAY):
+    """Rows, devices and devices per id type of each audience of D-1."""
     return rules.audience_sizes(_model(spark, source_dir).members(day))
 
 
 def validate_list_rules(spark, source_dir, day=RUN_DAY):
+    """Stored list rules that cannot work as intended, with the problem."""
     model = _model(spark, source_dir)
     return rules.validate_list_rules(model.sources.list_rules, model.dictionary(day))
 
 
 def validate_query_rules(spark, source_dir, day=RUN_DAY):
+    """Stored query rules that fail, lack ``scode`` or return nothing."""
     s = _sources(spark, source_dir)
     return rules.validate_query_rules(spark, s, s.query_rules, day)
 
 
 def stored_rule_catalog(spark, source_dir):
+    """Newest state of every audience code across both rule tables."""
     s = _sources(spark, source_dir)
     return rules.stored_rule_catalog(s.list_rules, s.query_rules)
 
 
 def register_list_rule(spark, source_dir, code=EXAMPLE_RULE_CODE, words=None, way=EXAMPLE_WAY,
                        sign=None, day=RUN_DAY):
+    """Store a keyword rule in a copy of the rule table; returns the stored row."""
     from segmenta.plans.rulebook import RuleBook
 
     s = _sources(spark, source_dir)
@@ -311,6 +352,7 @@ def register_list_rule(spark, source_dir, code=EXAMPLE_RULE_CODE, words=None, wa
 
 def register_query_rule(spark, source_dir, code=EXAMPLE_QUERY_CODE, query=EXAMPLE_QUERY,
                         day=RUN_DAY):
+    """Check and store a query rule in a copy of the rule table; returns the row."""
     from segmenta.plans.rulebook import RuleBook
 
     s = _sources(spark, source_dir)
@@ -321,35 +363,43 @@ def register_query_rule(spark, source_dir, code=EXAMPLE_QUERY_CODE, query=EXAMPL
 # ---- purchases and events -------------------------------------------------------------
 
 def high_value_buyers(spark, source_dir, day=EVENT_DAY):
+    """Purchases of ``day`` priced strictly between ten and ninety million."""
     return pur.high_value_buyers(_sources(spark, source_dir).retargeting_events, day) \
         .select("scode", "price")
 
 
 def high_value_preview(spark, source_dir, day=EVENT_DAY):
+    """High-value purchases with the platform's id type, most expensive first."""
     return pur.high_value_preview(_sources(spark, source_dir).retargeting_events, day)
 
 
 def repeat_buyers(spark, source_dir, day=EVENT_DAY):
+    """Devices with at least three valid purchase rows on ``day``."""
     return pur.repeat_buyers(_sources(spark, source_dir).retargeting_events, day)
 
 
 def repeat_buyers_lookback(spark, source_dir, day=EVENT_DAY):
+    """Devices with at least three valid purchase rows in the week to ``day``."""
     return pur.repeat_buyers_lookback(_sources(spark, source_dir).retargeting_events, day)
 
 
 def purchase_daily_summary(spark, source_dir):
+    """Purchases, buyers, revenue and priced events per day and platform."""
     return pur.purchase_daily_summary(_sources(spark, source_dir).retargeting_events)
 
 
 def heavy_devices(spark, source_dir, day=EVENT_DAY, factor=100.0):
+    """Devices with far more events than the mean on ``day``."""
     return pur.heavy_devices(_sources(spark, source_dir).retargeting_events, day, factor)
 
 
 def late_events_report(spark, source_dir):
+    """Events per partition day and lag behind their event time."""
     return pur.late_events_report(_sources(spark, source_dir).retargeting_events)
 
 
 def ingest_retargeting_events(spark, source_dir):
+    """Load the events into a clean day-partitioned table with a quarantine."""
     from segmenta.plans.events import ingest_events
 
     s = _sources(spark, source_dir)
@@ -359,40 +409,48 @@ def ingest_retargeting_events(spark, source_dir):
 # ---- reports over profiles and members ---------------------------------------------------
 
 def segment_reach(spark, source_dir, day=RUN_DAY):
+    """Profiles holding each segment on ``day``, by id type."""
     model = _model(spark, source_dir)
     return rep.segment_reach(model.profiles(day), model.dictionary(day))
 
 
 def reach_by_source_table(spark, source_dir, day=RUN_DAY):
+    """Devices and device-code pairs per dictionary source table."""
     model = _model(spark, source_dir)
     return rep.reach_by_source_table(model.profiles(day), model.dictionary(day))
 
 
 def profile_size_distribution(spark, source_dir, day=RUN_DAY):
+    """Profiles of each size on ``day``, by id type."""
     return rep.profile_size_distribution(_model(spark, source_dir).profiles(day))
 
 
 def profile_changes(spark, source_dir, day=RUN_DAY):
+    """Segments each device gained or lost from D-1 to D."""
     model = _model(spark, source_dir)
     return rep.profile_changes(model.profiles(shift(day, -1)), model.profiles(day))
 
 
 def audience_churn(spark, source_dir, day=RUN_DAY):
+    """Devices entering, leaving and staying in each audience between two days."""
     model = _model(spark, source_dir)
     return rep.audience_churn(model.members(shift(day, -1)), model.members(day))
 
 
 def category_affinity(spark, source_dir, day=ACTIVITY_DAY, snapshot_day=SNAPSHOT_DAY):
+    """Devices and activity per taxonomy code at every level."""
     s = _sources(spark, source_dir)
     return rep.category_affinity(s.user_activity, s.category_info, day, snapshot_day)
 
 
 def brand_reach(spark, source_dir, day=ACTIVITY_DAY):
+    """Devices and summed values per brand key on ``day``."""
     s = _sources(spark, source_dir)
     return rep.brand_reach(s.user_activity, s.brand_codes, day)
 
 
 def buyer_segment_profile(spark, source_dir, day=RUN_DAY):
+    """Segments of high-value buyers against all profiles."""
     model = _model(spark, source_dir)
     buyers = pur.high_value_buyers(model.sources.retargeting_events, shift(day, -1))
     return rep.buyer_segment_profile(model.profiles(day), buyers)
@@ -401,36 +459,42 @@ def buyer_segment_profile(spark, source_dir, day=RUN_DAY):
 # ---- pairs, sketches and models ---------------------------------------------------------
 
 def segment_cooccurrence(spark, source_dir, day=RUN_DAY, min_devices=50):
+    """Segment pairs held together by many profiles, with lift."""
     from segmenta.operators.cooccurrence import segment_cooccurrence as cooccurrence
 
     return cooccurrence(_model(spark, source_dir).profiles(day), min_devices)
 
 
 def audience_overlap(spark, source_dir, day=RUN_DAY):
+    """Shared devices and Jaccard similarity of overlapping audiences."""
     from segmenta.operators.cooccurrence import audience_overlap as overlap
 
     return overlap(_model(spark, source_dir).members(day))
 
 
 def approx_segment_reach(spark, source_dir, day=RUN_DAY):
+    """Estimated devices per segment (HyperLogLog)."""
     from segmenta.operators import sketches
 
     return sketches.approx_segment_reach(_model(spark, source_dir).profiles(day))
 
 
 def approx_audience_sizes(spark, source_dir, day=RUN_DAY):
+    """Estimated devices per audience (HyperLogLog)."""
     from segmenta.operators import sketches
 
     return sketches.approx_audience_sizes(_model(spark, source_dir).members(day))
 
 
 def approx_profile_size_quantiles(spark, source_dir, day=RUN_DAY):
+    """Approximate profile size quantiles per id type."""
     from segmenta.operators import sketches
 
     return sketches.approx_profile_size_quantiles(_model(spark, source_dir).profiles(day))
 
 
 def approx_daily_buyers(spark, source_dir):
+    """Estimated purchasing devices per day (HyperLogLog)."""
     from segmenta.operators import sketches
 
     return sketches.approx_daily_buyers(_sources(spark, source_dir).retargeting_events)
@@ -457,6 +521,7 @@ def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=
 
 
 def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
+    """Most likely target codes per device from persona codes and rates."""
     from segmenta.operators.modeling import predict_target_segments as predict
 
     s = _sources(spark, source_dir)
@@ -477,6 +542,7 @@ def _stream_paths(spark, source_dir, purpose):
 
 
 def stream_events_ingest(spark, source_dir):
+    """Stream the events into the clean table; returns the final table."""
     from segmenta.streaming import events as st
 
     source, root, buckets = _stream_paths(spark, source_dir, "stream-ingest")
@@ -487,6 +553,7 @@ def stream_events_ingest(spark, source_dir):
 
 
 def stream_high_value_buyers(spark, source_dir):
+    """Stream high-value buyers per day; returns the final table."""
     from segmenta.streaming import events as st
 
     source, root, buckets = _stream_paths(spark, source_dir, "stream-high-value")
@@ -495,6 +562,7 @@ def stream_high_value_buyers(spark, source_dir):
 
 
 def stream_repeat_buyers(spark, source_dir):
+    """Stream purchase counts per day and device; returns devices with three or more."""
     from segmenta.streaming import events as st
 
     source, root, buckets = _stream_paths(spark, source_dir, "stream-repeat")
@@ -503,6 +571,7 @@ def stream_repeat_buyers(spark, source_dir):
 
 
 def stream_purchase_summary(spark, source_dir):
+    """Stream daily purchase totals per platform; returns the final totals."""
     from segmenta.streaming import events as st
 
     source, root, buckets = _stream_paths(spark, source_dir, "stream-summary")
