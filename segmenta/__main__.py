@@ -49,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     if args.command == "jobs":
-        print("\n".join(_job_names()))
+        for name in _job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:32s} {doc[0] if doc else ''}")
         return 0
     spark = build_session(checkpoint_dir=args.checkpoint_dir)
     if args.command in ("run-day", "backfill"):
