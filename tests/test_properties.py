@@ -43,3 +43,31 @@ def test_id_rules_match_their_statement(spark, values):
         classify_ids("scode", "charset").alias("s")).collect()}
     for v in values:
         assert got[v] == expected(v), repr(v)
+
+
+PRICE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def expected_price(s):
+    import re
+
+    if s is None:
+        return None
+    t = s.strip(" \t\n\r\f\v")
+    return float(t) if re.fullmatch(PRICE, t) else None
+
+
+# Random price text, made up for the test: numbers with signs, exponents, commas and blanks.
+prices = st.one_of(st.none(), st.text(alphabet="0123456789.eE+-, \tN/A", max_size=12),
+                   st.from_regex(r"\A[ ]?[+-]?[0-9]{1,8}(\.[0-9]{0,3})?([eE][+-]?[0-9])?[ ]?\Z"))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(prices, min_size=50, max_size=200))
+def test_price_rule_matches_its_statement(spark, values):
+    from segmenta.functions.prices import price_value
+
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, p string")
+    got = {r.i: r.v for r in rows.select("i", price_value("p").alias("v")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == expected_price(v), repr(v)
