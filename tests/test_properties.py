@@ -71,3 +71,38 @@ def test_price_rule_matches_its_statement(spark, values):
     got = {r.i: r.v for r in rows.select("i", price_value("p").alias("v")).collect()}
     for i, v in enumerate(values):
         assert got[i] == expected_price(v), repr(v)
+
+
+codes = st.sampled_from(["101", "102", "h1", "w1", "b7", "3041"])
+# Random profiles and rules, made up for the test.
+profile_rows = st.lists(st.tuples(st.sampled_from(["d1", "d2", "d3", "d4"]),
+                                  st.sets(codes, min_size=1, max_size=4)),
+                        min_size=1, max_size=4, unique_by=lambda t: t[0])
+rule_rows = st.lists(st.tuples(st.sampled_from(["c1", "c2", "c3"]),
+                               st.sampled_from(["use", "use", "stop", "USE", None]),
+                               st.one_of(st.none(), st.lists(st.one_of(codes, st.none()), max_size=4)),
+                               st.sampled_from(["and", "or", "AND", " and", None])),
+                     min_size=1, max_size=6)
+
+
+@settings(max_examples=5, deadline=None)
+@given(profile_rows, rule_rows)
+def test_list_rules_match_brute_force(spark, profiles, rule_list):
+    from segmenta.operators.rules import match_list_rules
+
+    prof = spark.createDataFrame([(d, sorted(c), "20240313", "adid") for d, c in profiles],
+                                 "scode string, segment_list array<string>, day string, "
+                                 "scode_type string")
+    rules_df = spark.createDataFrame([(c, s, [], lst, sign, "20240301")
+                                      for c, s, lst, sign in rule_list],
+                                     "custom_segment string, stat string, word_list array<string>, "
+                                     "segment_list array<string>, segment_sign string, day string")
+    want = set()
+    for code, stat, lst, sign in rule_list:
+        wanted = {x for x in (lst or []) if x is not None}
+        if stat != "use" or not wanted:
+            continue
+        needed = len(wanted) if sign == "and" else 1
+        want |= {(d, code) for d, held in profiles if len(held & wanted) >= needed}
+    got = {(r.scode, r.custom_segment) for r in match_list_rules(prof, rules_df, "20240315").collect()}
+    assert got == want
