@@ -32,22 +32,22 @@ _BLOCK_PAIRS = 4_000_000
 
 
 def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count the pairs (a < b) of the id sets of one task; emit one row per distinct pair."""
-    totals: list[pd.DataFrame] = []
+    """Count the pairs (a < b) of the id sets of one task, block by block.
+
+    A pair may come out once for each block; only one block is held at a time.
+    """
     pending_a: list[np.ndarray] = []
     pending_b: list[np.ndarray] = []
     pending = 0
 
-    def flush():
-        nonlocal pending_a, pending_b, pending
-        if pending:
-            pairs = np.stack([np.concatenate(pending_a), np.concatenate(pending_b)], axis=1)
-            uniq, counts = np.unique(pairs, axis=0, return_counts=True)
-            totals.append(pd.DataFrame({"a": uniq[:, 0], "b": uniq[:, 1], "n": counts}))
-            if len(totals) > 8:
-                merged = pd.concat(totals).groupby(["a", "b"], as_index=False)["n"].sum()
-                totals[:] = [merged]
-        pending_a, pending_b, pending = [], [], 0
+    def counted() -> pd.DataFrame:
+        nonlocal pending
+        pairs = np.stack([np.concatenate(pending_a), np.concatenate(pending_b)], axis=1)
+        uniq, counts = np.unique(pairs, axis=0, return_counts=True)
+        pending_a.clear()
+        pending_b.clear()
+        pending = 0
+        return pd.DataFrame({"a": uniq[:, 0], "b": uniq[:, 1], "n": counts})
 
     for batch in batches:
         for ids in batch["ids"]:
@@ -68,12 +68,11 @@ def _count_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     pending_b.append(rest)
                     pending += rest.size
                     if pending >= _BLOCK_PAIRS:
-                        flush()
+                        yield counted()
             if pending >= _BLOCK_PAIRS:
-                flush()
-    flush()
-    if totals:
-        yield pd.concat(totals).groupby(["a", "b"], as_index=False)["n"].sum()
+                yield counted()
+    if pending:
+        yield counted()
 
 
 def item_pair_counts(sets: DataFrame, set_col: str, item_col: str,

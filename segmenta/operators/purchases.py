@@ -67,8 +67,11 @@ def repeat_buyers_lookback(events: DataFrame, day: str, days: int = 7,
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (copies are equal rows)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per ``event_id``: of copies under several days, that of the first day."""
+    rest = [c for c in events.columns if c != "event_id"]
+    first = events.groupBy("event_id").agg(F.min_by(F.struct(*rest), "day").alias("e"))
+    return first.select(*[F.col(c) if c == "event_id" else F.col(f"e.{c}").alias(c)
+                          for c in events.columns])
 
 
 def purchase_daily_summary(events: DataFrame) -> DataFrame:
@@ -107,14 +110,16 @@ def late_events_report(events: DataFrame) -> DataFrame:
 
 
 def clean_events(events: DataFrame) -> DataFrame:
-    """One row per ``event_id`` (latest ``event_time`` wins) with ``price_value`` added.
+    """One row per ``event_id`` with ``price_value`` added.
+
+    The latest ``event_time`` wins, then the first day under which it was delivered.
 
     ``max_by`` over a struct is a partial aggregate, so a large group of copies is
     reduced inside each task before the shuffle.
     """
     cols = ["deviceid", "platform", "event_name", "price", "event_time", "day"]
     latest = (events.groupBy("event_id")
-              .agg(F.max_by(F.struct(*cols), "event_time").alias("e"))
+              .agg(F.max_by(F.struct(*cols), F.struct("event_time", -F.col("day").cast("int"))).alias("e"))
               .select("event_id", *[F.col(f"e.{c}").alias(c) for c in cols]))
     return latest.withColumn("price_value", price_value("price"))
 

@@ -63,16 +63,17 @@ def list_rule_row(spark: SparkSession, segment_list: DataFrame, code: str, words
         F.col("segment_list"), F.lit(sign).alias("segment_sign"), F.lit(day).alias("day"))
 
 
-_QUOTED = re.compile(r"""(['"])(\{day\}|%s)\1""")
-_BARE = re.compile(r"\{day\}|%s")
+# A quoted string, or a day placeholder outside of one.
+_TOKEN = re.compile(r"""'(?:[^'\\]|\\.|'')*'|"(?:[^"\\]|\\.|"")*"|\{day\}|%s(?!\w)""", re.DOTALL)
 
 
 def normalize_query(query: str) -> str:
-    """Rewrite every day placeholder (``{day}`` or ``%s``, quoted or not) as ``'{day}'``."""
-    marker = "\x00DAY\x00"
-    text = _QUOTED.sub(marker, query)
-    text = _BARE.sub(marker, text)
-    return text.replace(marker, "'" + DAY_PLACEHOLDER + "'")
+    """Rewrite every day placeholder (``{day}`` or ``%s``, alone or in quotes) as ``'{day}'``.
+
+    Longer strings, such as ``'%shoe%'`` or ``'{day}000000'``, stay as they are.
+    """
+    return _TOKEN.sub(lambda m: f"'{DAY_PLACEHOLDER}'" if m[0].strip("'\"") in (DAY_PLACEHOLDER, "%s")
+                      else m[0], query)
 
 
 def bind_day(query: str, day: str) -> str:
@@ -200,7 +201,7 @@ def run_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
     check_day(run_day)
     data_day, label = shift(run_day, -2), shift(run_day, -1)
     session = session or rule_session(spark, sources)
-    parts = [session.sql(bind_day(normalize_query(q), data_day))
+    parts = [session.sql(bind_day(q, data_day))
              .select(F.col("scode").cast("string").alias("scode"),
                      F.lit(code).alias("custom_segment"))
              for code, q in (queries if queries is not None else active_query_rules(query_rules))]
@@ -215,7 +216,7 @@ def run_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
 def check_query(session: SparkSession, query: str, day: str) -> str | None:
     """Problem of a stored query bound to ``day``: ``fails``, ``no_scode``, ``empty`` or None."""
     try:
-        df = session.sql(bind_day(normalize_query(query), day))
+        df = session.sql(bind_day(query, day))
     except Exception:
         return "fails"
     if "scode" not in df.columns:

@@ -18,6 +18,8 @@ from segmenta.operators.purchases import valid_purchases
 # log2 of the number of HLL buckets: 2^14 buckets give about 0.8% standard error,
 # so 95% of estimates fall within 2% of the exact count.
 HLL_LG_K = 14
+# 2^17 buckets give about 0.3%, so that of hundreds of days none is off by 2%.
+DAILY_LG_K = 17
 # Rank accuracy of the quantile summary: error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 PROFILE_SIZE_QUANTILES = [0.25, 0.5, 0.75, 0.9, 0.99]
@@ -71,7 +73,7 @@ def approx_profile_size_quantiles(profiles: DataFrame, quantiles=None,
         .select("scode_type", F.col("q").cast("double"), F.col("size_est").cast("int"))
 
 
-def approx_daily_buyers(events: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+def approx_daily_buyers(events: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:
     """Estimated distinct purchasing devices per partition day."""
     rows = valid_purchases(events).select("day", "deviceid")
     return estimate(distinct_sketches(rows, "day", "deviceid", lg_k), "day", "buyers_est")

@@ -267,6 +267,6 @@ class DailyPipeline:
         rows = self.warehouse.read_day("dictionary", day).select(*dic.DICTIONARY_COLUMNS)
         # The CSV writer trims values by default; names keep their spaces.
         (rows.coalesce(1).write.mode("errorifexists").option("header", True)
-         .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+         .option("encoding", "UTF-8").option("escape", '"').option("ignoreLeadingWhiteSpace", False)
          .option("ignoreTrailingWhiteSpace", False).csv(path))
         return fs.files_with_suffix(self.spark, path, ".csv")[0]

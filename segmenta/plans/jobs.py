@@ -196,8 +196,9 @@ def custom_segments(spark, source_dir, day=RUN_DAY):
 
 
 def _all_pairs(model: DailyModel, day: str) -> dict[str, DataFrame]:
+    """Pairs of every source; repeated ones go when the pairs are grouped."""
     return prof.source_pairs(model.sources, model.dictionary(day), model.members(day), day,
-                             distinct=True)
+                             distinct=False)
 
 
 def merge_segments(spark, source_dir, day=RUN_DAY):
@@ -530,50 +531,38 @@ def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
 
 # ---- streaming ---------------------------------------------------------------------------
 
-def _stream_paths(spark, source_dir, purpose):
-    """Source path, a fresh output folder, and buckets sized from the events per day."""
-    from segmenta.streaming import events as st
+def _received(spark, source_dir, purpose) -> DataFrame:
+    """Stream the event table into a fresh log; returns the logged rows."""
+    from segmenta.streaming.events import EventLog
 
-    root = scratch_path(spark, purpose)
-    sources = _sources(spark, source_dir)
-    days = sources.retargeting_events.select("day").distinct().count()
-    source = sources.path("retargeting_events")
-    return source, root, st.buckets_for(spark, source, days)
+    log = EventLog(spark, scratch_path(spark, purpose))
+    log.receive(_sources(spark, source_dir).path("retargeting_events"))
+    return log.rows()
 
 
 def stream_events_ingest(spark, source_dir):
-    """Stream the events into the clean table; returns the final table."""
+    """Stream the events; returns the clean table."""
     from segmenta.streaming import events as st
 
-    source, root, buckets = _stream_paths(spark, source_dir, "stream-ingest")
-    st.ingest_stream(spark, source, f"{root}/events", f"{root}/quarantine", f"{root}/_checkpoint",
-                     buckets=buckets)
-    return st.UpsertTable(spark, f"{root}/events", st.CLEAN_EVENTS, ["day", "event_id"],
-                          buckets).read()
+    return st.clean_table(_received(spark, source_dir, "stream-ingest"))
 
 
 def stream_high_value_buyers(spark, source_dir):
-    """Stream high-value buyers per day; returns the final table."""
+    """Stream the events; returns high-value buyers per day."""
     from segmenta.streaming import events as st
 
-    source, root, buckets = _stream_paths(spark, source_dir, "stream-high-value")
-    st.high_value_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
-    return st.high_value_table(spark, root, buckets).read().drop("last_batch")
+    return st.high_value_by_day(_received(spark, source_dir, "stream-high-value"))
 
 
 def stream_repeat_buyers(spark, source_dir):
-    """Stream purchase counts per day and device; returns devices with three or more."""
+    """Stream the events; returns devices with three or more purchases on a day."""
     from segmenta.streaming import events as st
 
-    source, root, buckets = _stream_paths(spark, source_dir, "stream-repeat")
-    st.repeat_buyer_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
-    return st.repeat_buyers_from(st.repeat_count_table(spark, root, buckets).read())
+    return st.repeat_buyers_by_day(_received(spark, source_dir, "stream-repeat"))
 
 
 def stream_purchase_summary(spark, source_dir):
-    """Stream daily purchase totals per platform; returns the final totals."""
+    """Stream the events; returns daily purchase totals per platform."""
     from segmenta.streaming import events as st
 
-    source, root, buckets = _stream_paths(spark, source_dir, "stream-summary")
-    st.purchase_totals_stream(spark, source, root, f"{root}/_checkpoint", buckets=buckets)
-    return st.purchase_summary_from(st.buyer_totals_table(spark, root, buckets).read())
+    return st.purchase_summary(_received(spark, source_dir, "stream-summary"))

@@ -2,8 +2,8 @@
 
 Rule tables are day-partitioned; registering rule K on day D rewrites only
 partition D: its other rows are kept, any earlier row of K on D is replaced, and
-other days are untouched. The new content of the day is checkpointed before the
-overwrite, since Spark cannot overwrite a path it is reading.
+other days are untouched. The new content is written beside the old and swapped
+in, so a failed write loses no rule.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day
 from segmenta.operators import rules
-from segmenta.sources import fs
 from segmenta.sources.tables import SourceTables
 from segmenta.sources.warehouse import Warehouse
 
@@ -32,15 +31,12 @@ class RuleBook:
         for table in ("list_rules", "query_rules"):
             (sources.table(table).write.mode("errorifexists").partitionBy("day")
              .parquet(warehouse.table_path(table)))
-            for day in warehouse_days(sources.table(table)):
-                # Mark each copied day complete for readers of the store.
-                fs.touch(spark, f"{warehouse.day_path(table, day)}/_SUCCESS")
         return cls(spark, sources, warehouse)
 
     def _store(self, table: str, row: DataFrame, code: str, day: str) -> DataFrame:
+        self.warehouse.restore_day(table, day)
         kept = self.warehouse.read_day(table, day).where(F.col("custom_segment") != code)
-        content = kept.unionByName(row.select(*kept.columns)).checkpoint(eager=True)
-        self.warehouse.write_day(content, table, day)
+        self.warehouse.swap_day(kept.unionByName(row.select(*kept.columns)), table, day)
         return (self.warehouse.read_day(table, day)
                 .where((F.col("custom_segment") == code)))
 
@@ -64,8 +60,3 @@ class RuleBook:
                                          "custom_segment string, stat string, query string, "
                                          "day string")
         return self._store("query_rules", row, code, day)
-
-
-def warehouse_days(df: DataFrame) -> list[str]:
-    """Distinct days of a small rule table (rule tables hold a few rows per day)."""
-    return [r[0] for r in df.select("day").distinct().collect()]

@@ -61,3 +61,11 @@ def mtime(spark: SparkSession, path: str) -> int | None:
     if not fs.exists(hpath):
         return None
     return int(fs.getFileStatus(hpath).getModificationTime())
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder within one file system; ``target`` must not exist yet."""
+    fs, hpath = _path(spark, source)
+    _, goal = _path(spark, target)
+    if fs.exists(goal) or not fs.rename(hpath, goal):
+        raise OSError(f"can't rename {source} to {target}")

@@ -74,8 +74,9 @@ def read_with_schema(spark: SparkSession, path: str, schema: StructType,
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType,
                    header: bool = True) -> DataFrame:
-    """Read a CSV file with a declared schema (multi-line safe, UTF-8)."""
+    """Read a CSV file with a declared schema (multi-line safe, doubled quotes, UTF-8)."""
     return (spark.read.schema(schema).option("header", header).option("multiLine", True)
+            .option("escape", '"')
             .option("encoding", "UTF-8").csv(path))
 
 

@@ -9,6 +9,8 @@ and a failed job leaves other days untouched.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,10 @@ TABLES = {
     "events": (CLEAN_EVENTS, None),
 }
 
+# Their days are swapped in whole by ``swap_day``, or come from a ``partitionBy("day")`` write,
+# which leaves no marker in the day folders; a folder that exists is complete.
+SWAPPED = ("list_rules", "query_rules")
+
 
 class Warehouse:
     """Day-partitioned tables under one root folder."""
@@ -54,8 +60,31 @@ class Warehouse:
             writer = writer.partitionBy(sub)
         writer.save(self.day_path(table, day))
 
+    def swap_day(self, df: DataFrame, table: str, day: str) -> None:
+        """Replace a day of a small table without ever deleting the old one.
+
+        The new rows are written aside and renamed into place; the old folder stays under a
+        hidden name, from which ``restore_day`` brings it back if a run stopped in between.
+        """
+        path, tag = self.day_path(table, day), f"{time.time_ns():020}"
+        new = f"{self.table_path(table)}/_new-{day}-{tag}"
+        cols = [f.name for f in self.schema(table).fields if f.name != "day"]
+        df.select(*cols).write.format(self.fmt).save(new)
+        if fs.exists(self.spark, path):
+            fs.rename(self.spark, path, f"{self.table_path(table)}/_old-{day}-{tag}")
+        fs.rename(self.spark, new, path)
+
+    def restore_day(self, table: str, day: str) -> None:
+        """Undo a ``swap_day`` that stopped after it had moved the old day away."""
+        if not fs.exists(self.spark, self.day_path(table, day)):
+            old = [n for n in fs.list_names(self.spark, self.table_path(table))
+                   if n.startswith(f"_old-{day}-")]
+            if old:
+                fs.rename(self.spark, f"{self.table_path(table)}/{max(old)}", self.day_path(table, day))
+
     def has_day(self, table: str, day: str) -> bool:
-        return fs.exists(self.spark, f"{self.day_path(table, day)}/_SUCCESS")
+        path = self.day_path(table, day)
+        return fs.exists(self.spark, path if table in SWAPPED else f"{path}/_SUCCESS")
 
     def days(self, table: str) -> list[str]:
         names = fs.list_names(self.spark, self.table_path(table))

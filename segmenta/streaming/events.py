@@ -1,48 +1,28 @@
 """Streaming event jobs: clean ingest, high-value buyers, repeat buyers, daily totals.
 
-Events are read as a file stream with the declared schema and every job writes
-through ``foreachBatch`` into tables partitioned by ``day`` and a hash
-``bucket`` of their key. A micro-batch is merged by key into only the
-partitions it touches (read, merge, checkpoint, overwrite those partitions).
-
-Copies of an event (same ``event_id``) are first collapsed inside the
-micro-batch by an aggregate, which combines them map-side, so a group of copies
-holding a large share of a batch never lands in one task. Across batches, the
-jobs that count events keep a table of the events they have seen, tagged with
-the batch that first saw them; a batch adds to the running totals only the
-events it saw first, and a total records the last batch applied to it. The
-engine's checkpoint replays at most the unfinished batch after a stop, and a
-replay finds the same first-seen events and skips totals it already updated:
-no loss and no double counting.
-
-Late events are never dropped: no watermark is declared, and rows count for
-their partition day however late they arrive.
+The stream only appends: every micro-batch adds its own files to an event log partitioned by
+``day``, through Spark's file sink. The sink lists each batch's files in its own commit log, so a
+batch that stopped half-way or is replayed after a restart leaves nothing twice, and stored rows
+are never rewritten. Copies of an event, within a batch or days apart, are resolved when the log is
+read, by the same operators that the batch jobs use; the two can't drift apart.
+
+Late events are never dropped: no watermark is declared, and rows count for their partition day
+however late they arrive.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType, IntegerType, LongType, StringType, StructField, StructType,
-)
 
 from segmenta.functions.prices import price_value
 from segmenta.operators.purchases import (
-    HIGH_VALUE_HIGH, HIGH_VALUE_LOW, PURCHASE, REPEAT_MIN, SENTINEL_DEVICE, clean_events,
-    quarantine, valid_purchases,
+    HIGH_VALUE_HIGH, HIGH_VALUE_LOW, REPEAT_MIN, clean_events, distinct_events,
+    purchase_daily_summary, quarantine, valid_purchases,
 )
 from segmenta.sources import fs
 from segmenta.sources.schemas import CLEAN_EVENTS, RETARGETING_EVENTS
 
-# Hash buckets per day partition of every streaming table: a micro-batch
-# rewrites only the (day, bucket) partitions it touches. Size it so one
-# partition stays within a few hundred MB.
-DEFAULT_BUCKETS = 16
-
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
@@ -60,291 +40,72 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(path)
 
 
-# Aimed size of one (day, bucket) partition when buckets are sized from the data.
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
-MAX_BUCKETS = 4096
-
-
-def buckets_for(spark: SparkSession, source: str, days: int,
-                target_bytes: int = TARGET_PARTITION_BYTES) -> int:
-    """Buckets per day so one partition holds about ``target_bytes`` of source data."""
-    size = fs.total_bytes(spark, source)
-    per_day = size / max(days, 1)
-    return int(max(1, min(MAX_BUCKETS, -(-per_day // target_bytes))))
-
-
-def with_field(schema: StructType, name: str, dtype) -> StructType:
-    """A new schema with one more nullable field (the input schema is left unchanged)."""
-    return StructType(list(schema.fields) + [StructField(name, dtype, True)])
-
-
-def _schema(*fields: tuple) -> StructType:
-    return StructType([StructField(n, t, True) for n, t in fields])
-
-
-def _bucket(keys: list[str], buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _same_keys(left: DataFrame, right: DataFrame, keys: list[str]):
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
-
+class EventLog:
+    """All events received so far, below one folder."""
 
-class UpsertTable:
-    """A ``(day, bucket)``-partitioned Parquet table merged by key, batch by batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.keys = keys
-        self.buckets = buckets
-        self.columns = [f.name for f in schema.fields]
-        self.bucket_keys = [k for k in keys if k != "day"] or keys
-
-    def _with_bucket(self) -> StructType:
-        return with_field(self.schema, "bucket", IntegerType())
-
-    def read(self) -> DataFrame:
-        """The merged table (empty with the schema before the first batch)."""
-        if not fs.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self._with_bucket()).parquet(self.path).select(*self.columns)
-
-    def bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.columns).withColumn("bucket", _bucket(self.bucket_keys, self.buckets))
+        self.path = f"{root}/events"
+        self.checkpoint = f"{root}/_checkpoint"
 
-    def stored(self, touched: list[tuple]) -> DataFrame:
-        """Stored rows of the touched ``(day, bucket)`` partitions."""
-        full = self._with_bucket()
-        if not touched or not fs.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], full)
-        # One IN over a key made of the partition columns only: Spark turns it into a
-        # hash-set lookup and prunes partitions with it, however many are touched.
-        key = F.concat_ws("/", F.col("day"), F.col("bucket").cast("string"))
-        wanted = [f"{d}/{b}" for d, b in touched]
-        return self.spark.read.schema(full).parquet(self.path).where(key.isin(wanted)) \
-            .select(*self.columns, "bucket")
+    def receive(self, source: str, max_files_per_trigger: int | None = None,
+                available_now: bool = True):
+        """Append what has arrived since the last run; returns the streaming query.
 
-    def merge(self, updates: DataFrame, combine=None) -> None:
-        """Replace (or combine) the rows of ``updates`` by key in the touched partitions.
-
-        ``combine(rows) -> rows`` receives stored and new rows together, told apart
-        by ``_origin`` (0 stored, 1 new), and returns one row per key; by default a
-        new row replaces the stored one.
+        With ``available_now`` the call returns when everything there is has been read;
+        otherwise the query keeps running.
         """
-        batch = self.bucketed(updates).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            touched = [(r.day, r.bucket) for r in batch.select("day", "bucket").distinct().collect()]
-            if not touched:
-                return
-            stored = self.stored(touched)
-            if combine is None:
-                kept = stored.join(batch.select(*self.keys), _same_keys(stored, batch, self.keys),
-                                   "left_anti")
-                merged = kept.unionByName(batch)
-            else:
-                both = (stored.withColumn("_origin", F.lit(0))
-                        .unionByName(batch.withColumn("_origin", F.lit(1))))
-                merged = self.bucketed(combine(both))
-            # One task per (day, bucket) writes one file; the merge reads the
-            # partitions it replaces, so it is materialized first.
-            merged = (merged.select(*self.columns, "bucket").repartition("day", "bucket")
-                      .checkpoint(eager=True))
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("day", "bucket").parquet(self.path))
-        finally:
-            batch.unpersist()
-
-
-class SeenEvents:
-    """Events already counted, with the batch that first saw each: ``(day, event_id, batch_id)``."""
-
-    SCHEMA = _schema(("day", StringType()), ("event_id", LongType()), ("batch_id", LongType()))
-
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.table = UpsertTable(spark, path, self.SCHEMA, ["day", "event_id"], buckets)
-
-    def first_seen(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Rows (one per event) not seen by an earlier batch; records them as seen."""
-        ids = rows.select("day", "event_id").withColumn("batch_id", F.lit(batch_id).cast("long"))
-        bucketed = self.table.bucketed(ids)
-        touched = [(r.day, r.bucket) for r in bucketed.select("day", "bucket").distinct().collect()]
-        earlier = (self.table.stored(touched).where(F.col("batch_id") < batch_id)
-                   .select("day", "event_id"))
-        fresh = rows.join(earlier, ["day", "event_id"], "left_anti").checkpoint(eager=True)
-        self.table.merge(ids, combine=lambda both: both.groupBy("day", "event_id")
-                         .agg(F.min("batch_id").alias("batch_id")))
-        return fresh
-
-
-def apply_once(keys: list[str], sums: list[str], maxes: list[str], batch_id: int):
-    """Combine for running totals: add a batch's increments unless already applied."""
-    def combine(both: DataFrame) -> DataFrame:
-        stored = F.col("_origin") == 0
-        applied = F.max(F.when(stored & (F.col("last_batch") >= batch_id), 1).otherwise(0))
-        aggs = [applied.alias("_applied"),
-                F.max(F.when(stored, F.col("last_batch"))).alias("_last")]
-        for c in sums:
-            aggs += [F.sum(F.when(stored, F.col(c))).alias(f"_s_{c}"),
-                     F.sum(F.when(~stored, F.col(c))).alias(f"_n_{c}")]
-        for c in maxes:
-            aggs += [F.max(F.when(stored, F.col(c))).alias(f"_s_{c}"),
-                     F.max(F.when(~stored, F.col(c))).alias(f"_n_{c}")]
-        grouped = both.groupBy(*keys).agg(*aggs)
-        fresh = F.col("_applied") == 0
-        out = [F.col(k) for k in keys]
-        # A sum stays NULL while neither side has a value (e.g. revenue of unpriced rows).
-        out += [F.when(fresh & (F.col(f"_s_{c}").isNotNull() | F.col(f"_n_{c}").isNotNull()),
-                       F.coalesce(F.col(f"_s_{c}"), F.lit(0)) + F.coalesce(F.col(f"_n_{c}"), F.lit(0)))
-                .otherwise(F.col(f"_s_{c}")).alias(c) for c in sums]
-        out += [F.when(fresh, F.greatest(F.col(f"_s_{c}"), F.col(f"_n_{c}")))
-                .otherwise(F.col(f"_s_{c}")).alias(c) for c in maxes]
-        out.append(F.when(fresh, F.lit(batch_id)).otherwise(F.col("_last")).cast("long")
-                   .alias("last_batch"))
-        return grouped.select(*out)
-    return combine
-
-
-def _run(query_builder, checkpoint: str, available_now: bool = True, timeout: float | None = None):
-    writer = query_builder.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    query.awaitTermination(timeout)
-    return query
-
-
-def _one_per_event(rows: DataFrame) -> DataFrame:
-    """Collapse copies of an event inside a micro-batch (copies are equal rows)."""
-    return rows.dropDuplicates(["event_id"])
-
-
-# ---- clean ingest -----------------------------------------------------------------
-
-def ingest_stream(spark: SparkSession, source: str, table_path: str, quarantine_path: str,
-                  checkpoint: str, max_files_per_trigger: int | None = None,
-                  buckets: int = DEFAULT_BUCKETS):
-    """Continuously merge raw events into the clean table (latest ``event_time`` wins)."""
-    events = UpsertTable(spark, table_path, CLEAN_EVENTS, ["day", "event_id"], buckets)
-    bad_schema = with_field(CLEAN_EVENTS, "reason", StringType())
-    bad = UpsertTable(spark, quarantine_path, bad_schema, ["day", "event_id"], buckets)
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return clean_events(rows.drop("price_value")).select(*events.columns)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_events(batch)
-        events.merge(cleaned, combine=latest)
-        bad.merge(quarantine(cleaned), combine=None)
-
-    stream = event_stream(spark, source, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(process), checkpoint)
-
-
-# ---- running totals by key ---------------------------------------------------------
-
-HIGH_VALUE_SCHEMA = _schema(("day", StringType()), ("scode", StringType()),
-                            ("events", LongType()), ("max_price", DoubleType()),
-                            ("last_batch", LongType()))
-PURCHASE_COUNT_SCHEMA = _schema(("day", StringType()), ("scode", StringType()),
-                                ("repeat_count", LongType()), ("last_batch", LongType()))
-BUYER_TOTALS_SCHEMA = _schema(("day", StringType()), ("platform", StringType()),
-                              ("deviceid", StringType()), ("purchases", LongType()),
-                              ("revenue", DoubleType()), ("priced", LongType()),
-                              ("last_batch", LongType()))
+        writer = (event_stream(self.spark, source, max_files_per_trigger).writeStream
+                  .format("parquet").partitionBy("day").option("path", self.path)
+                  .option("checkpointLocation", self.checkpoint))
+        if not available_now:
+            return writer.start()
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+
+    def rows(self, first: str | None = None, last: str | None = None) -> DataFrame:
+        """Raw rows of the partition days ``first`` to ``last`` (all by default), copies included.
+
+        A copy may arrive under a later day; limit the days only where that can't matter.
+        """
+        if not fs.exists(self.spark, f"{self.path}/_spark_metadata"):
+            return self.spark.createDataFrame([], RETARGETING_EVENTS)
+        rows = self.spark.read.schema(RETARGETING_EVENTS).parquet(self.path)
+        if first:
+            rows = rows.where(F.col("day") >= first)
+        if last:
+            rows = rows.where(F.col("day") <= last)
+        return rows.select(*[f.name for f in RETARGETING_EVENTS.fields])
 
 
-def _totals_stream(spark: SparkSession, source: str, root: str, checkpoint: str, select,
-                   table: UpsertTable, aggregate, sums: list[str], maxes: list[str],
-                   max_files_per_trigger: int | None = None):
-    seen = SeenEvents(spark, f"{root}/_seen", table.buckets)
+def clean_table(events: DataFrame) -> DataFrame:
+    """The clean event table: one row per event with its numeric price."""
+    return clean_events(events).select(*[f.name for f in CLEAN_EVENTS.fields])
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        rows = _one_per_event(select(batch))
-        fresh = seen.first_seen(rows, batch_id)
-        increments = aggregate(fresh).withColumn("last_batch", F.lit(batch_id).cast("long"))
-        table.merge(increments, combine=apply_once(table.keys, sums, maxes, batch_id))
 
-    stream = event_stream(spark, source, max_files_per_trigger)
-    return _run(stream.writeStream.foreachBatch(process), checkpoint)
+def bad_prices(events: DataFrame) -> DataFrame:
+    """The quarantine that belongs to ``clean_table``."""
+    return quarantine(clean_table(events))
 
 
-def high_value_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                      low: float = HIGH_VALUE_LOW, high: float = HIGH_VALUE_HIGH,
-                      max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS):
+def high_value_by_day(events: DataFrame, low: float = HIGH_VALUE_LOW,
+                      high: float = HIGH_VALUE_HIGH) -> DataFrame:
     """Per (day, device): distinct high-value purchase events and the greatest price."""
-    table = high_value_table(spark, root, buckets)
-
-    def select(batch: DataFrame) -> DataFrame:
-        rows = valid_purchases(batch).withColumn("price", price_value("price"))
-        return (rows.where((F.col("price") > low) & (F.col("price") < high))
-                .select("event_id", "day", F.col("deviceid").alias("scode"), "price"))
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("events"),
-                                                 F.max("price").alias("max_price"))
-
-    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
-                          ["events"], ["max_price"], max_files_per_trigger)
-
-
-def high_value_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/buyers", HIGH_VALUE_SCHEMA, ["day", "scode"], buckets)
-
-
-def repeat_buyer_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                        max_files_per_trigger: int | None = None, buckets: int = DEFAULT_BUCKETS):
-    """Per (day, device): distinct valid purchase events, kept current as events arrive."""
-    table = repeat_count_table(spark, root, buckets)
-
-    def select(batch: DataFrame) -> DataFrame:
-        return valid_purchases(batch).select("event_id", "day", F.col("deviceid").alias("scode"))
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("repeat_count"))
-
-    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
-                          ["repeat_count"], [], max_files_per_trigger)
-
-
-def repeat_count_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/counts", PURCHASE_COUNT_SCHEMA, ["day", "scode"], buckets)
-
-
-def repeat_buyers_from(table: DataFrame, min_count: int = REPEAT_MIN) -> DataFrame:
-    """Devices that reached ``min_count`` purchases on a day."""
-    return table.where(F.col("repeat_count") >= min_count).select("day", "scode", "repeat_count")
-
-
-def purchase_totals_stream(spark: SparkSession, source: str, root: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None,
-                           buckets: int = DEFAULT_BUCKETS):
-    """Per (day, platform, device) purchase totals, from which daily totals are read."""
-    table = buyer_totals_table(spark, root, buckets)
-
-    def select(batch: DataFrame) -> DataFrame:
-        rows = batch.where((F.col("event_name") == PURCHASE) & (F.col("deviceid") != SENTINEL_DEVICE))
-        return rows.select("event_id", "day", "platform", "deviceid",
-                           price_value("price").alias("value"))
-
-    def aggregate(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", "platform", "deviceid").agg(
-            F.count(F.lit(1)).alias("purchases"), F.sum("value").alias("revenue"),
-            F.count("value").alias("priced"))
-
-    return _totals_stream(spark, source, root, checkpoint, select, table, aggregate,
-                          ["purchases", "revenue", "priced"], [], max_files_per_trigger)
+    rows = distinct_events(valid_purchases(events)).withColumn("price", price_value("price"))
+    return (rows.where((F.col("price") > low) & (F.col("price") < high))
+            .groupBy("day", F.col("deviceid").alias("scode"))
+            .agg(F.count(F.lit(1)).alias("events"), F.max("price").alias("max_price")))
 
 
-def buyer_totals_table(spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS) -> UpsertTable:
-    return UpsertTable(spark, f"{root}/totals", BUYER_TOTALS_SCHEMA,
-                       ["day", "platform", "deviceid"], buckets)
+def repeat_buyers_by_day(events: DataFrame, min_count: int = REPEAT_MIN) -> DataFrame:
+    """Devices with at least ``min_count`` distinct purchase events on a day."""
+    return (distinct_events(valid_purchases(events))
+            .groupBy("day", F.col("deviceid").alias("scode"))
+            .agg(F.count(F.lit(1)).alias("repeat_count"))
+            .where(F.col("repeat_count") >= min_count))
 
 
-def purchase_summary_from(table: DataFrame) -> DataFrame:
+def purchase_summary(events: DataFrame) -> DataFrame:
     """Daily purchases, buyers, revenue and priced events per platform."""
-    return table.groupBy("day", "platform").agg(
-        F.sum("purchases").cast("long").alias("purchases"),
-        F.count(F.lit(1)).alias("buyers"), F.sum("revenue").alias("revenue"),
-        F.sum("priced").cast("long").alias("priced"))
+    return purchase_daily_summary(events)

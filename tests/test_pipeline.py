@@ -22,7 +22,7 @@ SMALL = "sf0.001"
 
 
 def _rows(df):
-    return sorted(tuple(normalize(v) for v in r) for r in df.collect())
+    return sorted((tuple(normalize(v) for v in r) for r in df.collect()), key=repr)
 
 
 def _pipeline(spark, folder=None):
@@ -128,50 +128,38 @@ def test_day_filters_reach_the_scan(spark):
     assert "ReadSchema: struct<deviceid:string,platform:string,event_name:string,price:string,day:string>" in plan
 
 
-def test_stream_ingest_restarts_without_loss(spark, tmp_path):
+def test_stream_restarts_without_loss(spark, tmp_path):
     source = SourceTables(spark, data_dir(SMALL)).retargeting_events
-    src = tmp_path / "incoming"
-    # The stream first sees the first days only, then restarts after the rest arrives.
-    first_days = source.where(F.col("day") <= "20240310")
-    later_days = source.where(F.col("day") > "20240310")
-    first_days.repartition(3).write.parquet(str(src / "part1"))
-    table, quarantine, checkpoint = (str(tmp_path / n) for n in ("events", "quarantine", "cp"))
-
-    def run():
-        st.ingest_stream(spark, str(src / "*"), table, quarantine, checkpoint, max_files_per_trigger=2)
-
-    run()
-    later_days.repartition(3).write.parquet(str(src / "part2"))
-    run()
-    run()
-    got = st.UpsertTable(spark, table, st.CLEAN_EVENTS, ["day", "event_id"]).read()
-    want = pur.clean_events(source)
-    assert _rows(got) == _rows(want.select(*got.columns))
-    assert got.count() == got.select("event_id").distinct().count()
-
-
-def test_stream_totals_count_each_event_once_on_replay(spark, tmp_path):
-    table = st.repeat_count_table(spark, str(tmp_path))
-    seen = st.SeenEvents(spark, str(tmp_path / "_seen"))
-    schema = "event_id long, day string, scode string"
-
-    def apply(rows, batch_id, stop_before_totals=False):
-        fresh = seen.first_seen(rows, batch_id)
-        if stop_before_totals:
-            return
-        increments = (fresh.groupBy("day", "scode").agg(F.count(F.lit(1)).alias("repeat_count"))
-                      .withColumn("last_batch", F.lit(batch_id).cast("long")))
-        table.merge(increments, combine=st.apply_once(table.keys, ["repeat_count"], [], batch_id))
-
-    first = spark.createDataFrame([(1, "20240301", "a"), (2, "20240301", "a"),
-                                   (3, "20240302", "b")], schema)
-    apply(first, 0)
-    apply(first, 0)  # a finished batch replayed after a restart
-    second = spark.createDataFrame([(2, "20240301", "a"), (4, "20240301", "a")], schema)
-    apply(second, 1, stop_before_totals=True)  # stopped between the two writes
-    apply(second, 1)
-    got = {(r.day, r.scode): r.repeat_count for r in table.read().collect()}
-    assert got == {("20240301", "a"): 3, ("20240302", "b"): 1}
+    incoming, log = tmp_path / "incoming", st.EventLog(spark, str(tmp_path / "log"))
+    assert log.rows().count() == 0
+    # The stream first sees the first days only, then restarts after much more has arrived, some
+    # of it delivered before, under the same day and under the next one.
+    source.where("day <= '20240303'").repartition(3).write.parquet(str(incoming / "part1"))
+    log.receive(str(incoming / "*"), max_files_per_trigger=2)
+    again = source.where("day = '20240303'")
+    later = source.where("day > '20240303'").unionByName(again).unionByName(
+        again.withColumn("day", F.lit("20240304")))
+    later.repartition(5).write.parquet(str(incoming / "part2"))
+    log.receive(str(incoming / "*"), max_files_per_trigger=2)
+    st.EventLog(spark, str(tmp_path / "log")).receive(str(incoming / "*"))  # nothing new
+    got = log.rows()
+    assert got.count() == source.count() + 2 * again.count()
+    assert _rows(st.clean_table(got)) == _rows(st.clean_table(source))
+    assert _rows(st.bad_prices(got)) == _rows(st.bad_prices(source))
+    for result in (st.high_value_by_day, st.repeat_buyers_by_day, st.purchase_summary):
+        assert _rows(result(got)) == _rows(result(source))
+
+
+def test_stream_batch_stopped_before_its_commit(spark, tmp_path):
+    source = SourceTables(spark, data_dir(SMALL)).retargeting_events.where("day <= '20240302'")
+    source.repartition(2).write.parquet(str(tmp_path / "incoming"))
+    log = st.EventLog(spark, str(tmp_path / "log"))
+    log.receive(str(tmp_path / "incoming"))
+    # A stop after the files were written and before the batch was noted as done.
+    for name in ("commits/0", "commits/.0.crc"):
+        (tmp_path / "log" / "_checkpoint" / name).unlink(missing_ok=True)
+    log.receive(str(tmp_path / "incoming"))
+    assert _rows(log.rows()) == _rows(source)
 
 
 def test_day_partitioned_inputs_prune_and_match(spark, tmp_path):
@@ -200,7 +188,7 @@ def test_skewed_keys_are_reduced_before_the_shuffle(spark):
     events = SourceTables(spark, data_dir("sf0.01")).retargeting_events
     for df, partial in ((pur.clean_events(events), "partial_max_by"),
                         (pur.repeat_buyers(events, "20240315"), "partial_count"),
-                        (pur.purchase_daily_summary(events), "partial_first"),
+                        (pur.purchase_daily_summary(events), "partial_min_by"),
                         (pur.heavy_devices(events, "20240315"), "partial_count")):
         plan = _plan(df)
         assert partial in plan, partial
