@@ -150,10 +150,13 @@ def repeated_windows(rows: DataFrame, rule: Rule, name: str) -> DataFrame:
             spans = pieces.mapInArrow(_spans_of_pieces(rule, gram), SPANS)
         if gram < rule.window:
             often = F.min("id") < F.max("id") if rule.earlier else F.count("*") > 1
-            common = spans.groupBy("seed").agg(often.alias("often")).where("often").select("seed")
+            # Written first, so that Spark can split the hot seeds of both joins below.
+            common = saved(spans.groupBy("seed").agg(often.alias("often")).where("often").select("seed"), f"{name}-seeds")
             spans = saved(spans.join(common, "seed", "left_semi"), f"{name}-spans")
         equal = spans.groupBy("seed", "span").agg(
             F.min("id").alias("first"), F.count("*").alias("copies"), F.min(F.struct("row", "start")).alias("one"))
+        if gram < rule.window:
+            equal = saved(equal, f"{name}-equal")
         ranked = spans.join(equal, ["seed", "span"])
         repeated = F.col("first") < F.col("id") if rule.earlier else F.col("copies") > 1
         hits = ranked.where(repeated & F.col("open")).select("row", "start", "count")
