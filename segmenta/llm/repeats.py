@@ -164,7 +164,7 @@ def repeated_windows(rows: DataFrame, rule: Rule, name: str) -> DataFrame:
             found.append(hits)
             break
         found.append(hits)
-        several = equal.groupBy("seed").agg(F.count("*").alias("spans")).where("spans > 1").select("seed")
+        several = saved(equal.groupBy("seed").agg(F.count("*").alias("spans")).where("spans > 1").select("seed"), f"{name}-open")
         left = ranked.join(several, "seed", "left_semi")
         if rule.earlier:
             left = left.where("id = first")
