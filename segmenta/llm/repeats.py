@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from segmenta.llm.codes import SEGMENT, Sums, Texts, mix, owners, sliding_min, texts
-from segmenta.llm.scratch import saved
+from segmenta.llm.scratch import saved, small_batches
 
 #: Low bits of a packed gram code that hold its place, so that ties go to the rightmost one.
 PLACES = np.uint64(2 * SEGMENT - 1)
@@ -142,6 +142,7 @@ def repeated_windows(rows: DataFrame, rule: Rule, name: str) -> DataFrame:
     rows: row (long, equal only for equal rows), id (long), text
     returns: row, repeats (array of start, count), one row for each text that has any
     """
+    small_batches(rows.sparkSession)
     pieces, found = None, []
     for gram in rule.grams:
         if pieces is None:

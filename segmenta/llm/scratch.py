@@ -1,11 +1,23 @@
-"""Intermediate tables of long jobs, kept where every executor can read them."""
+"""Intermediate tables of long jobs, kept where every executor can read them, and batch sizes."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.session import scratch_path
 
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession, most: str = "8m") -> None:
+    """Bound the bytes that a task hands to Python at once, unless the session has a bound of its own.
+
+    Spark's default of 64 MB is held several times over, by the task and its Python worker, which is
+    too much for small executors. Spark reads the setting when a job starts, so it stays set.
+    """
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, most)
+
 
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.

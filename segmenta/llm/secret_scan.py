@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm.codes import texts
+from segmenta.llm.scratch import small_batches
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Words before a candidate that name a credential, and words that name a harmless reference.
@@ -55,6 +56,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def letter_sequences(docs: DataFrame, text: str = "text") -> np.ndarray:
     """How often each sequence of three letters occurs in the documents; its size is fixed by the alphabet."""
+    small_batches(docs.sparkSession)
     counts = docs.select(F.col(text).alias("text")).mapInArrow(_count, "three long, count long")
     found = counts.groupBy("three").agg(F.sum("count").alias("count")).toPandas()
     table = np.zeros(KINDS**3)

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from segmenta.llm.scratch import small_batches
+
 #: Look-alikes: Cyrillic and Greek letters, then digits and signs. l, 1 and ! all become i.
 LOOKALIKES = dict(zip("авеіјкмнорсѕтухԁαβεικνορτυχ", "abeijkmhopcstyxdabeikvoptux", strict=True)) | dict(zip("013457@$!|l", "oieastasiii", strict=True))
 FOLD = str.maketrans(dict.fromkeys("\t\n\v\f\r\"#%&'()*+,-./:;<=>?[\\]^_`{}~ ", " ") | LOOKALIKES)
@@ -111,6 +113,7 @@ def _measure(lexicon: Lexicon):
 
 def _measured(docs: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     """Columns doc (all columns of `docs`), weight and density."""
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{text}`").alias("text"))
     schema = rows.select("doc", F.lit(0.0).alias("weight"), F.lit(0.0).alias("density")).schema
     return rows.mapInArrow(_measure(lexicon), schema)
