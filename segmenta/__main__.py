@@ -47,6 +47,8 @@ def main(argv: list[str] | None = None) -> int:
     one.add_argument("--output", required=True, help="new folder for the result")
     one.add_argument("--day", help="run day, when the job takes one")
     args = parser.parse_args(argv)
+    if args.command == "job" and args.day and "day" not in inspect.signature(getattr(jobs, args.name)).parameters:
+        parser.error(f"{args.name} takes no --day")
 
     if args.command == "jobs":
         for name in _job_names():
@@ -62,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
             pipe.backfill(args.first, args.last)
         return 0
     fn = getattr(jobs, args.name)
-    kwargs = {"day": args.day} if args.day and "day" in inspect.signature(fn).parameters else {}
+    kwargs = {"day": args.day} if args.day else {}
     fn(spark, args.source, **kwargs).write.mode("errorifexists").parquet(args.output)
     return 0
 

@@ -128,11 +128,6 @@ class DailyModel:
             dic.exposed_codes(dictionary).withColumnRenamed("segment", "custom_segment"),
             "custom_segment", "left_semi")
 
-    def members_matter(self, day: str, dictionary: DataFrame | None = None) -> bool:
-        """Whether members of D-1 can change the profiles of ``day``."""
-        return not self.exposed_rule_codes(
-            dictionary if dictionary is not None else self.dictionary(day)).isEmpty()
-
     def _members_for_profiles(self, day: str, dictionary: DataFrame) -> DataFrame:
         """Members of D-1, or none when no active rule code is exposed on ``day``.
 
@@ -158,14 +153,18 @@ class DailyModel:
 
 
 class DailyPipeline:
-    """The daily jobs over a ``Warehouse``; each replaces one day partition."""
+    """The daily jobs over a ``Warehouse``; each replaces one day partition.
+
+    ``category_names`` (``lv4_code``, ``segment``) replaces category names in every dictionary.
+    """
 
     def __init__(self, spark: SparkSession, sources: SourceTables, warehouse: Warehouse,
-                 id_mode: str = "default"):
+                 id_mode: str = "default", category_names: DataFrame | None = None):
         self.spark = spark
         self.sources = sources
         self.warehouse = warehouse
         self.id_mode = id_mode
+        self.category_names = category_names
         self._rule_session: SparkSession | None = None
         self._rules = None
         self._custom: DataFrame | None = None
@@ -197,7 +196,8 @@ class DailyPipeline:
         s = self.sources
         extra = [self.custom_entries()] if custom_entries else None
         built = dic.build_dictionary(self.spark, s.target_segments, s.category_info, s.admin_codes,
-                                     s.brand_codes, day, category_day=category_day, extra=extra)
+                                     s.brand_codes, day, category_day=category_day, extra=extra,
+                                     overrides=self.category_names)
         self.warehouse.write_day(built, "dictionary", day)
         return self.warehouse.read_day("dictionary", day)
 

@@ -237,12 +237,10 @@ def latest_snapshots(spark, source_dir, day=RUN_DAY):
 # ---- daily jobs --------------------------------------------------------------------
 
 def build_profiles(spark, source_dir, day=RUN_DAY):
-    """Profile job of ``day``: writes the members of D-1 it needs, then the profiles."""
+    """Profile job of ``day``: writes the members of D-1 it reads, then the profiles."""
     pipe = _pipeline(spark, source_dir, "profiles")
     model = DailyModel(spark, pipe.sources)
-    dictionary = pipe.build_dictionary(day)
-    if model.members_matter(day, dictionary):
-        pipe.warehouse.write_day(model.members(day), "members", shift(day, -1))
+    pipe.warehouse.write_day(model.members(day), "members", shift(day, -1))
     return pipe.build_profiles(day)
 
 

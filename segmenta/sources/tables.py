@@ -3,11 +3,14 @@
 ``SourceTables`` binds a folder of tables to the declared schemas. A table may be
 one Parquet file (``name.parquet``) or a folder, optionally partitioned by
 ``day`` (``name/day=20240301/...``); with a folder, filters on ``day`` prune
-whole partitions. Readers are lazy: nothing is scanned until a job runs.
+whole partitions. Any table may instead be a DataFrame, such as a catalog table
+or the rows of a database query. Readers are lazy: nothing is scanned until a job runs.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -17,14 +20,19 @@ from segmenta.sources.schemas import INPUTS
 
 
 class SourceTables:
-    """The raw inputs of one deployment, read with declared schemas."""
+    """The raw inputs of one deployment, read with declared schemas.
+
+    ``overrides`` gives tables as DataFrames by name, for example
+    ``{"persona_count": spark.table("dmp.persona")}``; ``root`` holds the others.
+    """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
                  overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self._cache: dict[str, DataFrame] = dict(overrides or {})
+        self._given: dict[str, DataFrame] = dict(overrides or {})
+        self._cache: dict[str, DataFrame] = dict(self._given)
 
     def path(self, name: str) -> str:
         single = f"{self.root}/{name}.{self.fmt}"
@@ -45,13 +53,19 @@ class SourceTables:
 
     def with_table(self, name: str, df: DataFrame) -> "SourceTables":
         """A copy with one table replaced (used for what-if runs and tests)."""
-        copy = SourceTables(self.spark, self.root, self.fmt, dict(self._cache))
-        copy._cache[name] = df
-        return copy
+        return SourceTables(self.spark, self.root, self.fmt, self._given | {name: df})
 
     def in_session(self, session: SparkSession) -> "SourceTables":
-        """The same tables read through another session."""
-        return SourceTables(session, self.root, self.fmt)
+        """The same tables read through another session of the same application.
+
+        Given DataFrames get there as global temporary views, which all sessions share.
+        """
+        shared, moved = self.spark.conf.get("spark.sql.globalTempDatabase"), {}
+        for name, df in self._given.items():
+            view = f"{name}_{uuid.uuid4().hex}"
+            df.createGlobalTempView(view)
+            moved[name] = session.table(f"{shared}.{view}")
+        return SourceTables(session, self.root, self.fmt, moved)
 
     def register_views(self, names=None) -> None:
         """Expose the tables under their own names to SQL in this session."""

@@ -22,3 +22,9 @@ def test_runs_one_job(spark, tmp_path):
     assert spark.read.parquet(out).columns == ["scode", "price"]
     with pytest.raises(Exception):
         main(["job", "high_value_buyers", "--source", data_dir("sf0.001"), "--output", out])
+
+
+def test_refuses_a_day_that_the_job_cannot_take(tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["job", "match_any", "--source", str(tmp_path), "--output", str(tmp_path / "out"), "--day", "20240315"])
+    assert "takes no --day" in capsys.readouterr().err

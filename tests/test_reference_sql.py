@@ -120,5 +120,5 @@ def test_profiles_match_composed_sql(spark, scale):
     from segmenta.sources.tables import SourceTables
 
     model = DailyModel(spark, SourceTables(spark, data_dir(scale)))
-    assert not model.members_matter(RUN)
+    assert model.exposed_rule_codes(model.dictionary(RUN)).isEmpty()
     assert_same_rows(model.profiles(RUN), duck(data_dir(scale)), _profiles_without_custom_sql(RUN))
