@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from segmenta.functions.days import shift
 from segmenta.functions.ids import classify_ids, platform_id_type
+from segmenta.operators import campaigns
 from segmenta.operators import dictionary as dic
 from segmenta.operators import profiles as prof
 from segmenta.operators import purchases as pur
@@ -455,6 +456,39 @@ def buyer_segment_profile(spark, source_dir, day=RUN_DAY):
     return rep.buyer_segment_profile(model.profiles(day), buyers)
 
 
+# ---- campaigns ------------------------------------------------------------------------------
+
+def rfm_scores(spark, source_dir, day="20240321"):
+    """Recency, frequency and spending scores of every buyer up to ``day``."""
+    return campaigns.rfm_scores(_sources(spark, source_dir).retargeting_events, day)
+
+
+def audience_conversion(spark, source_dir, day=RUN_DAY):
+    """What each audience built on ``day`` views, puts in carts and buys in the week after."""
+    model = _model(spark, source_dir)
+    return campaigns.audience_conversion(model.members(day), model.sources.retargeting_events, day)
+
+
+def reach_plan(spark, source_dir, day=RUN_DAY, most=20):
+    """The segments that together reach the most profiles of ``day``, one after another."""
+    return campaigns.reach_plan(_model(spark, source_dir).profiles(day), most)
+
+
+def preview_list_rule(spark, source_dir, words=None, way=EXAMPLE_WAY, sign=None, day=RUN_DAY):
+    """Codes and devices that a keyword rule and each of its words would reach."""
+    model = _model(spark, source_dir)
+    return campaigns.preview_list_rule(model.profiles(day), model.dictionary(day),
+                                       words or EXAMPLE_WORDS, way, sign)
+
+
+def check_snapshots(spark, source_dir, day="20240319", share=0.5):
+    """Source days up to ``day`` that look as if they are still being written."""
+    s = _sources(spark, source_dir)
+    snapshots = {name: (s.table(name), col) for name, col in DEVICE_SOURCES.items()
+                 if name != "retargeting_events"}
+    return campaigns.check_snapshots(snapshots, day, share)
+
+
 # ---- pairs, sketches and models ---------------------------------------------------------
 
 def segment_cooccurrence(spark, source_dir, day=RUN_DAY, min_devices=50):
@@ -564,3 +598,8 @@ def stream_purchase_summary(spark, source_dir):
     from segmenta.streaming import events as st
 
     return st.purchase_summary(_received(spark, source_dir, "stream-summary"))
+
+
+def stream_abandoned_carts(spark, source_dir):
+    """Stream the events; returns carts that no purchase followed within a day."""
+    return campaigns.abandoned_carts(_received(spark, source_dir, "stream-carts"))
