@@ -1,10 +1,11 @@
 """Secret scan: a random forest sorts real credentials from look-alikes.
 
-Candidates are long unbroken strings that hold a digit. Features describe their length and
+Candidates are long unbroken strings that hold a digit and, whatever they look like, values
+assigned to a credential word and passwords in addresses. Features describe their length and
 characters, how usual their letter sequences are in the corpus, how much of them its common
 fragments cover, whether they are part of a path, and the words next to them. The forest learns
 from labelled findings; where there are none yet, findings whose form settles the matter (a key
-prefix, an assignment to a password, a plain number) label themselves.
+prefix, letters and digits assigned to a password, a placeholder, a plain number) label themselves.
 """
 
 from __future__ import annotations
@@ -27,6 +28,17 @@ CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_
 CREDENTIAL = re.compile(r"(?i)(passw(or)?d|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|credential|bearer|private[_-]?key)")
 REFERENCE = re.compile(r"(?i)(commit|sha-?\d*|md5|checksum|digest|uuid|guid|isbn|order|invoice|card|phone|tel|id)\b")
 ASSIGNED = re.compile(r"[=:]\s*[\"']?$")
+#: An assignment, what stands before one to a credential (`db_password`, `"token"`, `secret: str`), and its value.
+OPERATOR = re.compile(r"[=:]+>?[ \t]*")
+NAMED = re.compile(CREDENTIAL.pattern + r"[\w-]*[\\\"'\])]*([ \t]*:[ \t]*[\w.\[\]]+)?[ \t]*$")
+QUOTED = re.compile(r"(\"{3}|'{3}|[\"'`])((?:\\.|(?!\1)[^\\\n])+)\1")
+#: Without quotes a value ends at white space, at a quote around the whole, or where the next setting begins.
+BARE = re.compile(r"(?!([\"'`])\1)[\\\"'`]*([^\s，。、；）]+?)(?=[\s，。、；）]|$|\\?[\"'`][,;:)\]}>]|[,;&][\w.-]{1,40}=)")
+CLOSING = "\\\"'`,;.)]}>"
+#: The password in `scheme://user:password@host`, also one with a slash that should have been escaped.
+ADDRESS = re.compile(r"://[^\s/:@\"<>]*:([^\s/?#\"<>]+|(?!\d+[/?#])[^\s\"<>]{1,200}?)@")
+#: Values that stand for a credential or refer to one: types, blanks, variables, calls.
+PLACEHOLDER = re.compile(r"(?i)none|null|nil|undefined|true|false|str(ing)?|bytes|text|(.)\2*|<.*|\$(\w+|[{(].*)|\{.*|%s|%\(.*|your[ _-].*|[a-z_][\w.]*[(\[].*|(self|os|process|config|settings|args|env)\..*")
 #: Key formats of large providers: AWS, GitHub, Slack, Google, Stripe.
 KEY = re.compile(r"(AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|xox[abpr]-[A-Za-z0-9-]{10,}|AIza[A-Za-z0-9_-]{35}|sk_live_[A-Za-z0-9]{16,}")
 FEATURES = ("length", "digits", "capitals", "distinct", "transitions", "coverage", "path", "assigned", "credential", "reference")
@@ -64,20 +76,44 @@ def letter_sequences(docs: DataFrame, text: str = "text") -> np.ndarray:
     return table
 
 
-def _finding(text: str, match: re.Match, usual: np.ndarray, common: np.ndarray) -> tuple[int | None, list[float]]:
+def _places(text: str) -> list[tuple[int, int, bool]]:
+    """Start and end of each candidate, and whether it is given as a credential; those that overlap are one."""
+    found, end = [(*match.span(), False) for match in CANDIDATE.finditer(text)], 0
+    found += [(*match.span(1), True) for match in ADDRESS.finditer(text)]
+    for sign in OPERATOR.finditer(text):
+        if sign.start() >= end and NAMED.search(text, max(0, sign.start() - 2 * AROUND), sign.start()):
+            if value := QUOTED.match(text, sign.end()) or BARE.match(text, sign.end()):
+                start, end = value.span(2)
+                if value.re is BARE:
+                    end = start + len(value[2].rstrip(CLOSING) or value[2])
+                found.append((start, end, True))
+    places = []
+    for start, end, given in sorted(found):
+        if places and start < places[-1][1]:
+            first, last, before = places.pop()
+            start, end, given = first, max(last, end), before or given
+        places.append((start, end, given))
+    return places
+
+
+def _finding(text: str, start: int, end: int, given: bool, usual: np.ndarray, common: np.ndarray) -> tuple[int | None, list[float]]:
     """What the finding's own form says (1 secret, 0 harmless, None open), and its features."""
-    found, before = match[0], text[max(0, match.start() - AROUND) : match.start()]
-    after = text[match.end() : match.end() + 1]
+    found, before, after = text[start:end], text[max(0, start - AROUND) : start], text[end : end + 1]
     last = " ".join(before.split()[-3:]) + before[len(before.rstrip()) :]
-    assigned, credential = bool(ASSIGNED.search(before)), bool(CREDENTIAL.search(last))
+    assigned, credential = given or bool(ASSIGNED.search(before)), given or bool(CREDENTIAL.search(last))
     reference = bool(REFERENCE.search(last))
-    path = "/" in found or before[-1:] in ("/", ".") or after in ("/", ".") and text[match.end() + 1 : match.end() + 2].isalnum()
-    threes = _threes(np.frombuffer(found.encode(), np.uint8))
+    path = "/" in found or before[-1:] in ("/", ".") or after in ("/", ".") and text[end + 1 : end + 2].isalnum()
+    threes = _threes(np.frombuffer(found.encode(errors="replace").center(3), np.uint8))
     digits = sum(c.isdigit() for c in found) / len(found)
     features = [len(found), digits, sum(c.isupper() for c in found) / len(found), len(set(found)) / len(found),
                 float(usual[threes].mean()), float(common[threes].mean()), float(path), float(assigned), float(credential), float(reference)]
-    own = 1 if KEY.fullmatch(found) or assigned and credential else 0 if digits == 1 or reference and not credential else None
-    return own, features
+    if KEY.fullmatch(found):
+        return 1, features
+    if assigned and credential:
+        if before[-1:] not in ("'", '"') and PLACEHOLDER.fullmatch(found) or digits == 1 and re.search(r"(?i)tokens\W*$", before):
+            return 0, features
+        return 1 if CANDIDATE.fullmatch(found) or digits and any(c.isalpha() for c in found) else None, features
+    return 0 if digits == 1 or reference and not credential else None, features
 
 
 def _find(sequences: np.ndarray):
@@ -88,8 +124,8 @@ def _find(sequences: np.ndarray):
         for batch in batches:
             rows = []
             for row, doc, text in zip(*(batch[c].to_pylist() for c in ("row", "id", "text")), strict=True):
-                for match in CANDIDATE.finditer(text or ""):
-                    rows.append((row, doc, match.start(), len(match[0]), *_finding(text, match, usual, common)))
+                for start, end, given in _places(text or ""):
+                    rows.append((row, doc, start, end - start, *_finding(text, start, end, given, usual, common)))
             if rows:
                 kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.float64())]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],

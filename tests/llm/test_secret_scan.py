@@ -47,6 +47,20 @@ def test_secrets_are_masked_and_all_rows_kept(spark):
     assert kept[2, False] == rows[2][1] and kept[3, False] == rows[3][1]
 
 
+def test_credentials_of_any_form_are_masked(spark):
+    """Made-up values: short, with punctuation, without digits, in an address, before another setting."""
+    forms = ['password = "{}" here', "db_password={} here", 'api_key: "{}"', "secret=a{} here", "see postgres://app:{}@db/x", "Server=x;Password={};User=me",
+             "password: str = '{}'"]
+    values = ["Summer2024!", "Tr0ub4dor&3", "qWeRtYuIoPaSdFgHjKlZxCvB", "a8f3.k29d.x71m.q55z", "s3cr3tPw9", "ab,c9", "correct horse 1"]
+    rows = [(100 + i, form.format(value)) for i, (form, value) in enumerate(zip(forms, values, strict=True))]
+    plain = [(200, "password = None"), (201, "max_tokens=4096"), (202, "token = read_token(path)"), (203, "at 10:30 see http://localhost:8080/a@b")]
+    teach = [(300 + i, text.format(i)) for i in range(40) for text in ("password = None", "max_tokens={}", "token = read_token(path{})")]
+    docs = spark.createDataFrame(rows + plain + teach + [(i, t) for i, t, _ in _made_up(100, 4)], DOCS)
+    found = {r.doc_id: r.text for r in redact_secrets(docs).where("doc_id between 100 and 299").collect()}
+    assert [found[100 + i].replace("str = '[secret]'", "str = '{}'").replace("[secret]", "{}") for i in range(len(forms))] == [f.replace("=a{}", "={}") for f in forms]
+    assert [found[i] for i, _ in plain] == [t for _, t in plain]
+
+
 def test_no_findings(spark):
     docs = spark.createDataFrame([(1, "nothing here")], DOCS)
     assert scan_secrets(docs).count() == 0 and scan_secrets(docs.limit(0)).count() == 0
