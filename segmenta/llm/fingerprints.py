@@ -19,6 +19,7 @@ from pyspark.sql.types import StringType
 
 from segmenta.llm.codes import SEGMENT, SYMBOLS, Sums, Texts, mix, owners, sliding_min, texts
 from segmenta.llm.repeats import PLACES
+from segmenta.llm.scratch import saved
 
 #: Steps of a walk (about half as many characters), the steps that are sampled, and the coins.
 STEPS, SAMPLED, GRAM = 96, 24, 8
@@ -28,6 +29,8 @@ SAMPLE = np.sort(_random.choice(STEPS, SAMPLED, replace=False))
 WEIGHTS = _random.integers(1, 2**63, STEPS, dtype=np.uint64) | np.uint64(1)
 SLOTS, DIGITS = 64, 4
 EMPTY, NONE = "0" * DIGITS, np.uint64(2**64 - 1)
+#: Fingerprints of a band that one task compares others with; larger bands are split.
+MEMBERS = 1000
 
 
 def _anchors(part: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -83,17 +86,39 @@ def likeness(a: str, b: str) -> Column:
     return F.size(F.filter(filled, lambda same: same)) / F.size(F.array_compact(filled))
 
 
+def _alike(pairs: DataFrame, least: float) -> DataFrame:
+    """One verified earlier document for each fingerprint that has any among the pairs: own, other, likeness."""
+    like = pairs.withColumn("likeness", likeness("own", "theirs")).where(F.col("likeness") >= least)
+    return like.groupBy("own").agg(F.min(F.struct("other", "likeness")).alias("found")).select("own", "found.*")
+
+
 def similar_documents(docs: DataFrame, least: float = 0.75, band: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Documents that look like an earlier one, with that one's id and their likeness.
+    """Documents that look like an earlier one (of a smaller id), with that one's id and their likeness.
 
-    Fingerprints are cut into bands of `band` slots. In each band, documents with equal slots are
-    compared with the one of the smallest id, so large groups of copies stay cheap; each pair is
-    then verified on all slots. Returns `id`, other, likeness. Documents without an id are left out.
+    Equal fingerprints count as one from the start. The others are cut into bands of `band` slots and
+    compared, on all slots, with those that have a band in common: first with the one of the smallest id
+    there, which settles most of a large group, then, if none was like enough, with every earlier one.
+    Returns `id`, other, likeness, one row for each such document. Documents without an id are left out.
     """
-    prints = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), fingerprint(text).alias("own")).dropDuplicates()
+    prints = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("id"), fingerprint(text).alias("own"))
+    prints = saved(prints.where(F.col("own") != EMPTY * SLOTS).distinct(), "fingerprints")
+    distinct = prints.groupBy("own").agg(F.min("id").alias("id"))
     size = band * DIGITS
     bands = F.transform(F.sequence(F.lit(0), F.lit(SLOTS // band - 1)), lambda i: F.struct(i.alias("band"), F.substring(F.col("own"), i * size + 1, F.lit(size)).alias("slots")))
-    keys = prints.select("id", "own", F.explode(bands).alias("key")).where(F.col("key.slots") != EMPTY * band)
-    first = keys.groupBy("key").agg(F.min(F.struct("id", "own")).alias("first"))
-    pairs = keys.join(first, "key").where("first.id < id").select("id", "own", F.col("first.id").alias("other"), F.col("first.own").alias("theirs")).distinct()
-    return pairs.withColumn("likeness", likeness("own", "theirs")).where(F.col("likeness") >= least).select(F.col("id").alias(id), "other", "likeness")
+    keys = saved(distinct.select("id", "own", F.explode(bands).alias("key")).where(F.col("key.slots") != EMPTY * band), "bands")
+    parts = F.ceil(F.count("*") / MEMBERS).cast("int").alias("parts")
+    shared = keys.groupBy("key").agg(F.min(F.struct("id", "own")).alias("first"), parts, F.count("*").alias("n")).where("n > 1")
+    members = saved(keys.join(shared, "key"), "members")
+
+    settled = saved(_alike(members.where("first.id < id").select("own", F.col("first.id").alias("other"), F.col("first.own").alias("theirs")), least), "settled")
+    apart = members.where("first.id < id").join(settled.select("own"), "own", "left_anti")
+    apart = apart.select("key", "id", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    earlier = members.select("key", F.col("id").alias("other"), F.col("own").alias("theirs"), F.expr("cast(pmod(xxhash64(own), parts) as int)").alias("part"))
+    late = _alike(apart.join(earlier, ["key", "part"]).where("other < id").select("own", "other", "theirs"), least)
+
+    # A copy looks like the first document of its fingerprint, and that one like what was found.
+    found = distinct.withColumnRenamed("id", "first").join(settled.unionByName(late), "own", "left")
+    copy = F.col("first") < F.col("id")
+    out = prints.join(found, "own").where(copy | F.col("other").isNotNull())
+    rows = out.select("id", F.when(copy, F.struct(F.col("first").alias("other"), F.lit(1.0).alias("likeness"))).otherwise(F.struct("other", "likeness")).alias("found"))
+    return rows.groupBy("id").agg(F.min("found").alias("found")).select(F.col("id").alias(id), "found.*")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
-from segmenta.llm.fingerprints import fingerprint, fingerprint_texts, likeness, similar_documents
+from segmenta.llm import fingerprints
+from segmenta.llm.fingerprints import DIGITS, EMPTY, fingerprint, fingerprint_texts, likeness, similar_documents
 
 DOCS = "doc_id long, text string"
 
@@ -45,3 +47,25 @@ def test_similar_documents_are_found(spark):
     found = similar_documents(spark.createDataFrame(rows, DOCS)).collect()
     assert {(r.doc_id, r.other) for r in found} == {(2, 1), (3, 1)}
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
+
+
+@pytest.mark.parametrize("members", [fingerprints.MEMBERS, 20])
+def test_every_document_with_an_earlier_like_one_is_found(spark, monkeypatch, members):
+    """Documents put together from shared sections, against comparing all pairs."""
+    monkeypatch.setattr(fingerprints, "MEMBERS", members)
+    rng, sections = random.Random(6), [[_prose(10 * i + j, 60) for j in range(3)] for i in range(8)]
+    rows = [(i, " ".join(rng.choice(s) for s in sections)) for i in range(250)]
+    rows += [(300 + i, rows[i * 5][1]) for i in range(20)]
+    prints = [[p[k : k + DIGITS] for k in range(0, len(p), DIGITS)] for p in fingerprint_texts(pa.array([t for _, t in rows])).to_pylist()]
+
+    def like(a: list[str], b: list[str]) -> float:
+        return sum(x == y != EMPTY for x, y in zip(a, b, strict=True)) / sum(x != EMPTY or y != EMPTY for x, y in zip(a, b, strict=True))
+
+    def meet(a: list[str], b: list[str]) -> bool:
+        return any(a[k : k + 4] == b[k : k + 4] != [EMPTY] * 4 for k in range(0, len(a), 4))
+
+    expected = {rows[i][0] for i in range(len(rows)) if any(like(prints[i], prints[j]) >= 0.75 and meet(prints[i], prints[j]) for j in range(i))}
+    places = {id: i for i, (id, _) in enumerate(rows)}
+    found = similar_documents(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.doc_id for r in found) == sorted(expected)
+    assert all(r.other < r.doc_id and r.likeness == like(prints[places[r.doc_id]], prints[places[r.other]]) >= 0.75 for r in found)
