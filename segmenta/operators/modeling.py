@@ -8,9 +8,10 @@ limit is needed.
 
 ``predict_target_segments`` learns, from devices that have stored target
 predictions, how often a device holding a persona code is predicted that code
-(a carry rate) and how common each target code is (a base rate), using
-equi-joins and per-code counts only, then ranks for every device its own codes
-and the most common codes and keeps the ``top_k``.
+(a carry rate), how often a device active in a category or brand is predicted
+each target (a key rate) and how common each target code is (a base rate), using
+equi-joins and counts only, then ranks for every device its own codes, those its
+activity speaks for and the most common codes and keeps the ``top_k``.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import latest_snapshot
+from segmenta.functions.days import latest_snapshot, on_day
 from segmenta.functions.joins import sized_broadcast
 
 # Additive smoothing of segment frequencies in the lift weights.
 LIFT_SMOOTHING = 1.0
+# Devices of average taste added to each activity key, so that a key few devices share says little.
+KEY_SMOOTHING = 20.0
 
 
 def segment_lift_weights(held: DataFrame, seeds: DataFrame,
@@ -95,6 +98,36 @@ def stored_targets(predictions: DataFrame, day: str) -> DataFrame:
             .select("scode", F.col("target").cast("string").alias("target")).distinct())
 
 
+def active_keys(activity: DataFrame, day: str) -> DataFrame:
+    """``(scode, key)``: distinct category (``c`` + code) and brand (``b`` + code) keys of ``day``."""
+    def keys(column: str, prefix: str) -> F.Column:
+        named = F.transform(F.map_keys(column), lambda k: F.concat(F.lit(prefix), k.cast("string")))
+        return F.coalesce(named, F.array().cast("array<string>"))
+
+    both = F.concat(keys("cate_map_coupang", "c"), keys("brand_map", "b"))
+    return on_day(activity, day).select(F.col("deviceid").alias("scode"),
+                                        F.explode(both).alias("key")).distinct()
+
+
+def train_key_rates(keys: DataFrame, targets: DataFrame, rates: DataFrame, top_k: int = 3,
+                    smoothing: float = KEY_SMOOTHING) -> DataFrame:
+    """``(key, target, key_rate)``: how often devices with an activity key are predicted a target.
+
+    Learned on devices with both activity and stored targets. Devices are scored by the best of
+    their keys, so only a key's ``top_k`` targets can ever be among a device's ``top_k``.
+    """
+    held = keys.join(targets.select("scode").distinct(), "scode", "left_semi")
+    holders = held.groupBy("key").agg(F.count(F.lit(1)).alias("holders"))
+    together = held.join(targets, "scode").groupBy("key", "target").agg(F.count(F.lit(1)).alias("n"))
+    a = F.lit(smoothing)
+    rate = (F.col("n") + a * F.col("base_rate")) / (F.col("holders") + a)
+    scored = (together.join(holders, "key").join(sized_broadcast(rates), "target")
+              .select("key", "target", rate.alias("key_rate")).where(F.col("key_rate").isNotNull()))
+    best = scored.groupBy("key").agg(F.slice(F.sort_array(F.collect_list(
+        F.struct("key_rate", "target")), asc=False), 1, top_k).alias("best"))
+    return best.select("key", F.explode("best").alias("b")).select("key", "b.target", "b.key_rate")
+
+
 def train_target_rates(codes: DataFrame, targets: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """Per target code: its base rate and the rate at which a device holding it is predicted it.
 
@@ -116,12 +149,14 @@ def train_target_rates(codes: DataFrame, targets: DataFrame, smoothing: float =
 
 
 def predict_from_rates(rates: DataFrame, codes: DataFrame, devices: DataFrame,
-                       top_k: int = 3) -> DataFrame:
+                       top_k: int = 3, keys: DataFrame | None = None,
+                       key_rates: DataFrame | None = None) -> DataFrame:
     """``(scode, segment, probability, rank)``: the ``top_k`` most likely target codes.
 
-    A device's candidates are its own persona codes (scored by their carry rate)
-    and the ``top_k`` most common targets (scored by their base rate); candidates
-    per device are bounded by its persona codes plus ``top_k``.
+    A device's candidates are its own persona codes (scored by their carry rate),
+    the targets its activity ``keys`` speak for (scored by ``key_rates``) and the
+    ``top_k`` most common targets (scored by their base rate); candidates per device
+    are bounded by its persona codes plus ``top_k`` for each key and ``top_k``.
     """
     table = sized_broadcast(rates)
     own = (codes.join(devices, "scode", "left_semi").join(table, codes.code == table.target)
@@ -135,6 +170,10 @@ def predict_from_rates(rates: DataFrame, codes: DataFrame, devices: DataFrame,
                                  .alias("target"))
                   .join(table, "target").select("scode", "target", F.col("base_rate").alias("p")))
         candidates = own.unionByName(common)
+    if keys is not None and key_rates is not None:
+        active = (keys.join(devices, "scode", "left_semi").join(sized_broadcast(key_rates), "key")
+                  .select("scode", "target", F.col("key_rate").alias("p")))
+        candidates = candidates.unionByName(active)
     best = candidates.groupBy("scode", "target").agg(F.max("p").alias("p"))
     ranked = best.groupBy("scode").agg(F.slice(F.sort_array(F.collect_list(
         F.struct(F.col("p").alias("probability"), F.col("target").alias("segment"))), asc=False),
@@ -151,7 +190,10 @@ def predict_target_segments(activity: DataFrame, persona: DataFrame, predictions
     Rates are learned from the newest stored predictions not after ``day``.
     """
     codes = persona_codes(persona, day).checkpoint(eager=True)
-    rates = train_target_rates(codes, stored_targets(predictions, day)).checkpoint(eager=True)
+    targets = stored_targets(predictions, day).checkpoint(eager=True)
+    rates = train_target_rates(codes, targets).checkpoint(eager=True)
+    keys = active_keys(activity, day).checkpoint(eager=True)
+    key_rates = train_key_rates(keys, targets, rates, top_k)
     active = activity.where(F.col("day") == day).select(F.col("deviceid").alias("scode"))
     devices = codes.select("scode").unionByName(active).distinct()
-    return predict_from_rates(rates, codes, devices, top_k)
+    return predict_from_rates(rates, codes, devices, top_k, keys, key_rates)

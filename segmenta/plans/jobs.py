@@ -554,7 +554,7 @@ def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=
 
 
 def predict_target_segments(spark, source_dir, day=RUN_DAY, top_k=3):
-    """Most likely target codes per device from persona codes and rates."""
+    """Most likely target codes per device from persona codes and activity."""
     from segmenta.operators.modeling import predict_target_segments as predict
 
     s = _sources(spark, source_dir)

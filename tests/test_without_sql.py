@@ -218,6 +218,29 @@ def test_target_prediction_beats_popularity(spark, model):
     assert labelled and hits >= base_hits and hits > 2 * chance
 
 
+def test_target_prediction_learns_from_activity(spark):
+    """Made-up devices: those active in category 7 or brand 8 are predicted a rare target of their own."""
+    day, activity, predictions = "20240313", [], []
+    for i in range(400):
+        kind = i % 10
+        maps = ({7: 1}, None) if kind == 0 else ({}, {8: 1}) if kind == 1 else ({8: 1}, {7: 1})
+        activity.append((f"d{i}", *maps, day))
+        if i < 300:
+            predictions.append((f"d{i}", [{0: 70, 1: 80}.get(kind, 1 + i % 3)], day))
+    out = modeling.predict_target_segments(
+        spark.createDataFrame(activity, "deviceid string, cate_map_coupang map<int,int>, "
+                                        "brand_map map<int,int>, day string"),
+        spark.createDataFrame([], "scode string, ic_segment_list array<int>, "
+                                  "apc_segment_list array<int>, day string"),
+        spark.createDataFrame(predictions, "scode string, target_segments array<int>, day string"),
+        day)
+    first = {r.scode: r.segment for r in out.where("rank = 1").collect()}
+    assert len(first) == 400
+    for i in range(300, 400):
+        want = {0: {"70"}, 1: {"80"}}.get(i % 10, {"1", "2", "3"})
+        assert first[f"d{i}"] in want
+
+
 def test_buyer_segment_profile_by_brute_force(spark, model, profiles):
     events = model.sources.retargeting_events
     from segmenta.operators import purchases as pur
