@@ -1,10 +1,10 @@
-"""Substring deduplication by bytes: sparse prefix doubling.
+"""Substring deduplication by bytes, without a suffix array.
 
-A suffix array would rank every byte position of the corpus. Here only the positions that can
-start a long repeat are ranked: the winnowed ones, one in about a hundred. Spark sorts them by
-(rank so far, code of a longer prefix) and reranks them in rounds of growing prefix length, half
-the threshold first. A position leaves when its rank is unique or when all bytes around it are
-settled; the last round ranks whole windows of the threshold length.
+A suffix array would sort every byte position of the corpus. Here no position is sorted or ranked:
+only winnowed ones, one in about a hundred, are looked at, and they are grouped by 64-bit codes of
+the bytes that follow, over growing lengths from half the threshold. A position leaves when its
+code is unique or when all bytes around it are settled; the last codes cover whole windows of the
+threshold length.
 """
 
 from __future__ import annotations
