@@ -2,25 +2,14 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-import os
 import tempfile
-from collections import Counter
-from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from shared import data_dir, duck
 
 from segmenta.session import ensure_checkpoint_dir
 
-DATA_ROOT = Path(os.environ["TEST_DATA_DIR"])
-
-
-def data_dir(scale: str) -> str:
-    return str(DATA_ROOT / scale)
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -39,49 +28,6 @@ def spark() -> SparkSession:
     return session
 
 
-def duck(scale_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for path in sorted(Path(scale_dir).glob("*.parquet")):
-        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck_sf001():
     return duck(data_dir("sf0.01"))
-
-
-def normalize(value):
-    """Comparable form of a value: arrays sorted, floats rounded, times as text."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "nan"
-        return float(f"{value:.9g}")
-    if isinstance(value, (list, tuple)):
-        return tuple(sorted((normalize(v) for v in value), key=repr))
-    if isinstance(value, dict):
-        return tuple(sorted((normalize(k), normalize(v)) for k, v in value.items()))
-    if isinstance(value, (dt.datetime, dt.date)):
-        return value.isoformat()
-    return value
-
-
-def spark_rows(df, columns) -> Counter:
-    return Counter(tuple(normalize(r[c]) for c in columns) for r in df.select(*columns).collect())
-
-
-def duck_rows(con, sql, columns) -> Counter:
-    rel = con.sql(sql)
-    names = rel.columns
-    index = [names.index(c) for c in columns]
-    return Counter(tuple(normalize(row[i]) for i in index) for row in rel.fetchall())
-
-
-def assert_same_rows(df, con, sql, columns=None):
-    columns = columns or df.columns
-    got, want = spark_rows(df, columns), duck_rows(con, sql, columns)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
-        f"missing e.g. {list(missing)[:3]}, extra e.g. {list(extra)[:3]}")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from segmenta.operators import campaigns, reference_sql
 from segmenta.plans import jobs
 
-from conftest import assert_same_rows, data_dir, duck
+from shared import assert_same_rows, data_dir, duck
 
 PROFILE = "scode string, scode_type string, day string, segment_list array<string>"
 CASES = {

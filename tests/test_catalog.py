@@ -9,7 +9,7 @@ from segmenta.sources import catalog
 from segmenta.sources.schemas import MEMBERS
 from segmenta.sources.tables import SourceTables
 
-from conftest import data_dir
+from shared import data_dir
 
 
 def test_insert_day_replaces_one_day(spark, tmp_path):

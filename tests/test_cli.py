@@ -6,7 +6,7 @@ import pytest
 
 from segmenta.__main__ import main
 
-from conftest import data_dir
+from shared import data_dir
 
 
 def test_lists_jobs(capsys):

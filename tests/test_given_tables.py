@@ -9,7 +9,7 @@ from segmenta.plans.daily import DailyPipeline
 from segmenta.sources import SourceTables
 from segmenta.sources.schemas import INPUTS
 from segmenta.sources.warehouse import Warehouse
-from tests.conftest import data_dir
+from shared import data_dir
 
 
 def test_a_day_runs_alike_on_catalog_tables_and_files(spark, tmp_path):

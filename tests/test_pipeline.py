@@ -16,7 +16,7 @@ from segmenta.sources.tables import SourceTables
 from segmenta.sources.warehouse import Warehouse
 from segmenta.streaming import events as st
 
-from conftest import data_dir, normalize
+from shared import data_dir, normalize
 
 SMALL = "sf0.001"
 

@@ -8,7 +8,7 @@ from segmenta.functions.days import shift
 from segmenta.operators import reference_sql
 from segmenta.plans import jobs
 
-from conftest import assert_same_rows, data_dir, duck, duck_rows, spark_rows
+from shared import assert_same_rows, data_dir, duck, duck_rows, spark_rows
 
 RUN, EVENT, ACTIVITY, SNAP = jobs.RUN_DAY, jobs.EVENT_DAY, jobs.ACTIVITY_DAY, jobs.SNAPSHOT_DAY
 

@@ -19,7 +19,7 @@ from segmenta.sources import SourceTables
 from segmenta.sources.schemas import DICTIONARY, LIST_RULES, RETARGETING_EVENTS
 from segmenta.sources.tables import read_csv_table
 from segmenta.sources.warehouse import Warehouse
-from tests.conftest import data_dir
+from shared import data_dir
 
 
 def _registered(spark, store, code):

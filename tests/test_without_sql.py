@@ -20,7 +20,7 @@ from segmenta.session import scratch_path
 from segmenta.sources.tables import SourceTables
 from segmenta.sources.warehouse import Warehouse
 
-from conftest import data_dir
+from shared import data_dir
 
 MID = "sf0.01"
 
