@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from segmenta.session import scratch_path
@@ -19,6 +23,23 @@ def small_batches(spark: SparkSession, most: str = "8m") -> None:
         spark.conf.set(BATCH_BYTES, most)
 
 
+def frugal(task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The same function for mapInArrow, handing freed memory back to the system when it ends.
+
+    Spark keeps Python workers for later tasks. What they have freed but still hold is missing to
+    the executor, and adds up over the steps of a long job.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only in GNU's C library
+        if trim:
+            trim(0)
+
+    return run
+
+
 def saved(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to the shared checkpoint folder and read it back.
 
