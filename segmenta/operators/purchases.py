@@ -10,7 +10,9 @@ than a window, for the same reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day, day_col, shift
@@ -127,3 +129,39 @@ def clean_events(events: DataFrame) -> DataFrame:
 def quarantine(clean: DataFrame) -> DataFrame:
     """Rows whose price is present but not a number, with a reason."""
     return clean.where(is_bad_price("price")).withColumn("reason", F.lit("bad_price"))
+
+
+# ---- visits -----------------------------------------------------------------------------
+
+VISIT_COUNTS = {"views": "view_item", "carts": "add_to_cart", "purchases": PURCHASE}
+
+
+def _numbered(rows: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    """Number the visits of each key: a new one begins more than ``gap`` after the row before."""
+    order = Window.partitionBy(*keys).orderBy("start_time", "end_time")
+    late = F.col("start_time") > F.lag("end_time").over(order) + F.lit(gap)
+    return (rows.withColumn("late", F.coalesce(late, F.lit(False)).cast("int"))
+            .withColumn("visit", F.sum("late").over(order)).drop("late"))
+
+
+def _visits(rows: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    sums = ["events", *VISIT_COUNTS, "revenue"]
+    return _numbered(rows, keys, gap).groupBy(*keys, "visit").agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *[F.sum(c).alias(c) for c in sums]).drop("visit")
+
+
+def shopping_visits(events: DataFrame, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """The visits of each device and what they led to: views, carts, purchases and revenue.
+
+    A visit ends when the next event is more than ``gap`` away; days don't matter. Visits are cut
+    within each hour first and then joined over hours, so that a device with a large share of all
+    events is spread over tasks by hour.
+    """
+    named: dict[str, Column] = {name: (F.col("event_name") == event).cast("long") for name, event in VISIT_COUNTS.items()}
+    rows = (events.where((F.col("deviceid") != SENTINEL_DEVICE) & F.col("platform").isNotNull() & (F.col("platform") != "null"))
+            .select("event_id", "deviceid", "event_name", "price", "event_time").dropDuplicates(["event_id"]))
+    revenue = F.when(F.col("event_name") == PURCHASE, F.coalesce(price_value("price"), F.lit(0.0))).otherwise(0.0)
+    single = rows.select(F.col("deviceid").alias("scode"), F.date_format("event_time", "yyyyMMddHH").alias("hour"),
+                         F.col("event_time").alias("start_time"), F.col("event_time").alias("end_time"), F.lit(1).cast("long").alias("events"),
+                         *[c.alias(name) for name, c in named.items()], revenue.alias("revenue"))
+    return _visits(_visits(single, ["scode", "hour"], gap).drop("hour"), ["scode"], gap)

@@ -28,6 +28,8 @@ ACTIVE = "use"
 VALID_SIGNS = ("and", "or")
 VALID_STATS = ("use", "stop")
 DAY_PLACEHOLDER = "{day}"
+# Text that a cast takes for a number though it is none.
+NO_NUMBER = r"(?i)^\s*[+-]?([0-9.]+(e[+-]?[0-9]+)?[df]|0x.*|nan|inf|infinity)\s*$"
 
 
 # ---- rule tables ---------------------------------------------------------
@@ -179,7 +181,12 @@ def rule_session(spark: SparkSession, sources) -> SparkSession:
         value = spark.conf.get(key, None)
         if value is not None:
             child.conf.set(key, value)
-    sources.in_session(child).register_views()
+    tables = sources.in_session(child)
+    tables.register_views()
+    # A cast reads 12d, NaN and Infinity as numbers; stored queries must not.
+    events = tables.retargeting_events
+    price = F.when(~F.col("price").rlike(NO_NUMBER), F.col("price"))
+    events.withColumn("price", price).createOrReplaceTempView("retargeting_events")
     return child
 
 

@@ -77,3 +77,37 @@ def approx_daily_buyers(events: DataFrame, lg_k: int = DAILY_LG_K) -> DataFrame:
     """Estimated distinct purchasing devices per partition day."""
     rows = valid_purchases(events).select("day", "deviceid")
     return estimate(distinct_sketches(rows, "day", "deviceid", lg_k), "day", "buyers_est")
+
+
+# ---- campaigns --------------------------------------------------------------------------
+
+# 2^15 hashes are kept of an audience, at most 256 kB; the error is about 0.55% of all devices
+# that take part.
+THETA_LG_K = 15
+
+
+def audience_summaries(members: DataFrame) -> DataFrame:
+    """A sketch of the devices of each audience, ``(custom_segment, devices)``.
+
+    Theta sketches can be united and taken from each other, so that campaigns are sized without
+    reading device ids again.
+    """
+    return (members.where(F.col("scode").isNotNull()).groupBy("custom_segment")
+            .agg(F.theta_sketch_agg("scode", THETA_LG_K).alias("devices")))
+
+
+def estimate_campaign_reach(summaries: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Estimated devices that each campaign reaches, ``(campaign, devices_est)``.
+
+    ``campaigns`` has campaign and the arrays included and excluded: a device is reached if it is in
+    an included audience and in no excluded one. Audiences without a summary are empty.
+    """
+    sides = {"included": F.explode("included"), "excluded": F.explode("excluded")}
+    named = [campaigns.select("campaign", codes.alias("custom_segment"), F.lit(side).alias("side")) for side, codes in sides.items()]
+    united = (named[0].unionByName(named[1]).distinct().join(summaries, "custom_segment")
+              .groupBy("campaign", "side").agg(F.theta_union_agg("devices", THETA_LG_K).alias("devices")))
+    both = (campaigns.select("campaign").distinct()
+            .join(united.where("side = 'included'").select("campaign", F.col("devices").alias("wanted")), "campaign", "left")
+            .join(united.where("side = 'excluded'").select("campaign", F.col("devices").alias("unwanted")), "campaign", "left"))
+    reached = F.when(F.col("unwanted").isNull(), F.col("wanted")).otherwise(F.theta_difference("wanted", "unwanted"))
+    return both.select("campaign", F.coalesce(F.theta_sketch_estimate(reached), F.lit(0)).cast("long").alias("devices_est"))

@@ -26,6 +26,7 @@ from segmenta.operators import dictionary as dic
 from segmenta.operators import profiles as prof
 from segmenta.operators import rules
 from segmenta.sources import fs
+from segmenta.sources.catalog_store import CatalogStore
 from segmenta.sources.schemas import DEVICE_SOURCES, MEMBERS, PROFILES
 from segmenta.sources.tables import SourceTables
 from segmenta.sources.warehouse import Warehouse
@@ -115,7 +116,7 @@ class DailyModel:
         check_day(day)
         if day not in self._profiles:
             dictionary = self.dictionary(day)
-            members = self._members_for_profiles(day, dictionary)
+            members = self.members_for_profiles(day)
             self._profiles[day] = prof.build_profiles(self.sources, dictionary, members, day,
                                                       self.id_mode)
         return self._profiles[day]
@@ -128,13 +129,13 @@ class DailyModel:
             dic.exposed_codes(dictionary).withColumnRenamed("segment", "custom_segment"),
             "custom_segment", "left_semi")
 
-    def _members_for_profiles(self, day: str, dictionary: DataFrame) -> DataFrame:
+    def members_for_profiles(self, day: str) -> DataFrame:
         """Members of D-1, or none when no active rule code is exposed on ``day``.
 
         Members only contribute rule codes, and the whitelist keeps exposed codes
         only, so when no rule code is exposed the result cannot depend on them.
         """
-        exposed = self.exposed_rule_codes(dictionary)
+        exposed = self.exposed_rule_codes(self.dictionary(day))
         if exposed.isEmpty():
             return self.spark.createDataFrame([], MEMBERS)
         members = self.members(day)
@@ -153,12 +154,12 @@ class DailyModel:
 
 
 class DailyPipeline:
-    """The daily jobs over a ``Warehouse``; each replaces one day partition.
+    """The daily jobs over a ``Warehouse`` or ``CatalogStore``; each replaces one day partition.
 
     ``category_names`` (``lv4_code``, ``segment``) replaces category names in every dictionary.
     """
 
-    def __init__(self, spark: SparkSession, sources: SourceTables, warehouse: Warehouse,
+    def __init__(self, spark: SparkSession, sources: SourceTables, warehouse: Warehouse | CatalogStore,
                  id_mode: str = "default", category_names: DataFrame | None = None):
         self.spark = spark
         self.sources = sources
@@ -193,37 +194,51 @@ class DailyPipeline:
     def build_dictionary(self, day: str, custom_entries: bool = False,
                          category_day: str | None = None) -> DataFrame:
         """Write the dictionary of ``day`` and return it as stored."""
+        self.warehouse.write_day(self.new_dictionary(day, custom_entries, category_day), "dictionary", day)
+        return self.warehouse.read_day("dictionary", day)
+
+    def new_dictionary(self, day: str, custom_entries: bool = False,
+                       category_day: str | None = None) -> DataFrame:
+        """The dictionary of ``day``, not written yet."""
         s = self.sources
         extra = [self.custom_entries()] if custom_entries else None
-        built = dic.build_dictionary(self.spark, s.target_segments, s.category_info, s.admin_codes,
-                                     s.brand_codes, day, category_day=category_day, extra=extra,
-                                     overrides=self.category_names)
-        self.warehouse.write_day(built, "dictionary", day)
-        return self.warehouse.read_day("dictionary", day)
+        return dic.build_dictionary(self.spark, s.target_segments, s.category_info, s.admin_codes,
+                                    s.brand_codes, day, category_day=category_day, extra=extra,
+                                    overrides=self.category_names)
 
     def build_custom_members(self, run_day: str) -> DataFrame:
         """Write the members of D-1 from stored profiles of D-2 and the active rules."""
-        check_day(run_day)
+        label = shift(check_day(run_day), -1)
+        self.warehouse.write_day(self.new_members(run_day), "members", label)
+        return self.warehouse.read_day("members", label)
+
+    def active_queries(self) -> list[tuple[str, str]]:
+        """Code and text of the active stored queries."""
+        return self._rule_inputs()[1]
+
+    def new_members(self, run_day: str) -> DataFrame:
+        """The members of D-1, not written yet."""
         profiles = self.warehouse.read_day("profiles", shift(run_day, -2))
         listed = rules.match_list_rules(profiles, self.sources.list_rules, run_day,
                                         codes=self._rule_inputs()[0])
         queried = rules.run_query_rules(self.spark, self.sources, self.sources.query_rules,
                                         run_day, session=self.rule_session,
-                                        queries=self._rule_inputs()[1])
-        label = shift(run_day, -1)
-        self.warehouse.write_day(rules.union_members(listed, queried), "members", label)
-        return self.warehouse.read_day("members", label)
+                                        queries=self.active_queries())
+        return rules.union_members(listed, queried)
 
     def build_profiles(self, day: str) -> DataFrame:
         """Write the profiles of ``day`` from the stored dictionary of D and members of D-1."""
         check_day(day)
         if not self.warehouse.has_day("dictionary", day):
             self.build_dictionary(day)
+        self.warehouse.write_day(self.new_profiles(day), "profiles", day)
+        return self.warehouse.read_day("profiles", day)
+
+    def new_profiles(self, day: str) -> DataFrame:
+        """The profiles of ``day``, not written yet."""
         dictionary = self.warehouse.read_day("dictionary", day)
         members = self.warehouse.read_day("members", shift(day, -1))
-        built = prof.build_profiles(self.sources, dictionary, members, day, self.id_mode)
-        self.warehouse.write_day(built, "profiles", day)
-        return self.warehouse.read_day("profiles", day)
+        return prof.build_profiles(self.sources, dictionary, members, day, self.id_mode)
 
     def build_member_lists(self, run_day: str) -> DataFrame:
         """Write each device's audience codes of D-1 as one list (Parquet, day D-1)."""

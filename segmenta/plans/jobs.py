@@ -8,10 +8,12 @@ days default to the example days below; pass others as keyword arguments.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import shift
+from segmenta.functions.days import day_range, shift
 from segmenta.functions.ids import classify_ids, platform_id_type
 from segmenta.operators import campaigns
 from segmenta.operators import dictionary as dic
@@ -21,7 +23,7 @@ from segmenta.operators import reports as rep
 from segmenta.operators import rules
 from segmenta.plans.daily import DailyModel, DailyPipeline
 from segmenta.session import scratch_path
-from segmenta.sources.schemas import DEVICE_SOURCES
+from segmenta.sources.schemas import DEVICE_SOURCES, INPUTS
 from segmenta.sources.tables import SourceTables
 from segmenta.sources.warehouse import Warehouse
 
@@ -40,6 +42,11 @@ DIFF_FROM, DIFF_TO = "20240305", "20240315"
 EXAMPLE_RULE_CODE = "c9001"
 EXAMPLE_WORDS = ["Nova", "Zeta"]
 EXAMPLE_WAY = "or"
+EXAMPLE_NESTED = {
+    "n1": ("and", ("or", "Quanta", "dune"), ("not", "Sola")),
+    "n2": ("not", ("or", "Quanta", "dune", "Sola")),
+    "n3": ("or", ("and", "Quanta", ("not", ("or", "Dune", "Sola"))), ("and", "onyx", "dune")),
+}
 EXAMPLE_QUERY_CODE = "q9001"
 EXAMPLE_QUERY = ("select distinct deviceid as scode from retargeting_events "
                  "where event_name = 'purchase' and day = '%s'")
@@ -241,7 +248,8 @@ def build_profiles(spark, source_dir, day=RUN_DAY):
     """Profile job of ``day``: writes the members of D-1 it reads, then the profiles."""
     pipe = _pipeline(spark, source_dir, "profiles")
     model = DailyModel(spark, pipe.sources)
-    pipe.warehouse.write_day(model.members(day), "members", shift(day, -1))
+    # Members whose codes the dictionary hides can't reach a profile.
+    pipe.warehouse.write_day(model.members_for_profiles(day), "members", shift(day, -1))
     return pipe.build_profiles(day)
 
 
@@ -279,6 +287,49 @@ def backfill_days(spark, source_dir, first=BACKFILL_FIRST, last=BACKFILL_LAST):
     return _pipeline(spark, source_dir, "backfill").backfill(first, last)
 
 
+def run_days_from_catalog(spark, source_dir, first="20240313", last="20240315", tables=None):
+    """Run a range of days on catalog tables, the results kept as catalog tables too.
+
+    ``tables`` maps source names to catalog tables; by default the files of ``source_dir`` are
+    declared as tables of a new database, which also takes the results.
+    """
+    from segmenta.sources.catalog_store import CatalogStore, catalog_sources
+
+    database = f"segmenta_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'catalog')}'")
+    if tables is None:
+        files = _sources(spark, source_dir)
+        tables = {name: f"{database}.source_{name}" for name in INPUTS}
+        for name, table in tables.items():
+            spark.catalog.createTable(table, files.path(name), source=files.fmt)
+    pipe = DailyPipeline(spark, catalog_sources(spark, tables), CatalogStore(spark, database))
+    return pipe.backfill(first, last)
+
+
+def profile_history(spark, source_dir, first="20240309", last="20240315"):
+    """From which day to which day each device held each segment, over a range of days."""
+    from segmenta.operators import history
+
+    pipe = _pipeline(spark, source_dir, "history")
+    pipe.backfill(first, last)
+    for day in day_range(first, last):
+        history.add_day(pipe.warehouse, pipe.warehouse.read_day("profiles", day), day)
+    return history.profile_history(pipe.warehouse)
+
+
+def erase_devices(spark, source_dir, day=RUN_DAY, ids=None):
+    """Write all tables without the devices in ``ids``: by default those that confirmed no list of segments."""
+    from segmenta.plans.erasure import erase_devices as erase
+
+    s = _sources(spark, source_dir)
+    confirmed = s.table("confirmed_segments")
+    tables = {name: (s.table(name), column) for name, column in DEVICE_SOURCES.items()}
+    tables |= {"confirmed_segments": (confirmed, "scode"), "members": (build_custom_members(spark, source_dir, day), "scode"),
+               "profiles": (build_profiles(spark, source_dir, day), "scode")}
+    ids = confirmed.where("target_segments is null").select("scode") if ids is None else ids
+    return erase(tables, ids, scratch_path(spark, "erased"))
+
+
 # ---- rules -------------------------------------------------------------------------
 
 def active_rules(spark, source_dir):
@@ -298,6 +349,21 @@ def match_list_rules(spark, source_dir, day=RUN_DAY):
     return rules.match_list_rules(model.profiles(shift(day, -2)), model.sources.list_rules, day)
 
 
+def match_nested_rules(spark, source_dir, day=RUN_DAY, nested=None):
+    """Profiles for which rules with nested and, or and not are true."""
+    from segmenta.operators.nested_rules import match_nested_rules as match
+
+    model = _model(spark, source_dir)
+    return match(model.profiles(day), model.dictionary(day), nested or EXAMPLE_NESTED)
+
+
+def suggest_segments(spark, source_dir, words=None, limit=1, day=RUN_DAY):
+    """Dictionary codes for misspelt search words."""
+    from segmenta.operators.suggestions import suggest_segments as suggest
+
+    return suggest(_model(spark, source_dir).dictionary(day), words or ["Quenta", "Dunne"], limit)
+
+
 def match_any(spark, source_dir, profile_day=PROFILE_DAY):
     """Device and rule pairs sharing any code, signs ignored."""
     model = _model(spark, source_dir)
@@ -388,6 +454,11 @@ def purchase_daily_summary(spark, source_dir):
     return pur.purchase_daily_summary(_sources(spark, source_dir).retargeting_events)
 
 
+def shopping_visits(spark, source_dir):
+    """The visits of each device, with views, carts, purchases and revenue."""
+    return pur.shopping_visits(_sources(spark, source_dir).retargeting_events)
+
+
 def heavy_devices(spark, source_dir, day=EVENT_DAY, factor=100.0):
     """Devices with far more events than the mean on ``day``."""
     return pur.heavy_devices(_sources(spark, source_dir).retargeting_events, day, factor)
@@ -533,6 +604,25 @@ def approx_daily_buyers(spark, source_dir):
     return sketches.approx_daily_buyers(_sources(spark, source_dir).retargeting_events)
 
 
+def estimate_campaign_reach(spark, source_dir, day=RUN_DAY, campaigns=None):
+    """Estimated devices of each campaign, from the stored summaries of the audiences of D-1.
+
+    By default every audience has a campaign, which leaves out all others that stored queries define.
+    """
+    from segmenta.operators import sketches
+
+    pipe = _pipeline(spark, source_dir, "campaigns")
+    label = shift(day, -1)
+    pipe.warehouse.write_day(sketches.audience_summaries(_model(spark, source_dir).members(day)), "audience_summaries", label)
+    summaries = pipe.warehouse.read_day("audience_summaries", label)
+    if campaigns is None:
+        # Audience codes are as few as the stored rules.
+        codes = [r.custom_segment for r in summaries.select("custom_segment").collect()]
+        rows = [(c, [c], [q for q in codes if q.startswith("q") and q != c]) for c in codes]
+        campaigns = spark.createDataFrame(rows, "campaign string, included array<string>, excluded array<string>")
+    return sketches.estimate_campaign_reach(summaries, campaigns)
+
+
 def lookalike_audience(spark, source_dir, day=RUN_DAY, audience=None, expansion=1.0):
     """Expand an audience of D-1 (default: the largest) over the profiles of D-2.
 

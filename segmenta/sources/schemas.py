@@ -5,7 +5,7 @@ as ``day`` stays text and a missing column fails at once instead of later.
 """
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DoubleType, IntegerType, LongType, MapType,
+    ArrayType, BinaryType, BooleanType, DoubleType, IntegerType, LongType, MapType,
     StringType, StructField, StructType, TimestampNTZType,
 )
 
@@ -59,6 +59,11 @@ INPUTS = {
     "query_rules": QUERY_RULES,
 }
 
+# Tables that only some jobs need.
+OPTIONAL_INPUTS = {
+    "confirmed_segments": _schema(("scode", S), ("target_segments", ArrayType(IntegerType())), ("day", S)),
+}
+
 # Daily per-device sources with their device id column.
 DEVICE_SOURCES = {
     "user_activity": "deviceid",
@@ -75,6 +80,8 @@ DICTIONARY = _schema(*[(c, S) for c in DICTIONARY_COLUMNS], ("day", S))
 PROFILES = _schema(("scode", S), ("segment_list", ArrayType(S)), ("day", S), ("scode_type", S))
 MEMBERS = _schema(("scode", S), ("custom_segment", S), ("day", S), ("scode_type", S))
 MEMBER_LISTS = _schema(("scode", S), ("segment_list", ArrayType(S)), ("scode_type", S), ("day", S))
+SPANS = _schema(("scode", S), ("segment", S), ("first_day", S), ("day", S))
+AUDIENCE_SUMMARIES = _schema(("custom_segment", S), ("devices", BinaryType()), ("day", S))
 CLEAN_EVENTS = _schema(("event_id", LongType()), ("deviceid", S), ("platform", S),
                        ("event_name", S), ("price", S), ("event_time", TimestampNTZType()),
                        ("day", S), ("price_value", DoubleType()))

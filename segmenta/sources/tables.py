@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmenta.sources import fs
-from segmenta.sources.schemas import INPUTS
+from segmenta.sources.schemas import INPUTS, OPTIONAL_INPUTS
 
 
 class SourceTables:
@@ -42,7 +42,7 @@ class SourceTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            schema = INPUTS[name]
+            schema = (INPUTS | OPTIONAL_INPUTS)[name]
             self._cache[name] = read_with_schema(self.spark, self.path(name), schema, self.fmt)
         return self._cache[name]
 

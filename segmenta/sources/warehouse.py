@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from segmenta.sources import catalog, fs
 from segmenta.sources.schemas import DICTIONARY, LIST_RULES, MEMBER_LISTS, MEMBERS, PROFILES, \
-    QUERY_RULES, CLEAN_EVENTS
+    QUERY_RULES, CLEAN_EVENTS, SPANS, AUDIENCE_SUMMARIES
 
 TABLES = {
     "dictionary": (DICTIONARY, None),
@@ -26,6 +26,9 @@ TABLES = {
     "list_rules": (LIST_RULES, None),
     "query_rules": (QUERY_RULES, None),
     "events": (CLEAN_EVENTS, None),
+    "open_spans": (SPANS, None),
+    "closed_spans": (SPANS, None),
+    "audience_summaries": (AUDIENCE_SUMMARIES, None),
 }
 
 # Their days are swapped in whole by ``swap_day``, or come from a ``partitionBy("day")`` write,

@@ -104,3 +104,16 @@ def test_every_day_of_buyers_is_estimated_within_two_percent(spark):
         (F.lit(20240301) + F.col("id") % 40).cast("string").alias("day"), F.col("id").cast("string").alias("deviceid"),
         F.lit("purchase").alias("event_name"), F.lit("ios").alias("platform"))
     assert all(abs(r.buyers_est - 100_000) <= 2_000 for r in approx_daily_buyers(events).collect())
+
+
+def test_stored_queries_read_only_numbers_as_numbers(spark, tmp_path):
+    """A price is a number when its trimmed text is one; anything else is NULL and stops no query."""
+    prices = {"a": " 25000", "b": "1.5E4", "c": "12d", "d": "NaN", "e": "Infinity", "f": "N/A", "g": "12,900", "h": "", "i": None, "j": "-3f", "k": "39900.0\t", "l": "0x1p9"}
+    events = spark.createDataFrame([(i, device, "ios", "purchase", price, None, "20240313") for i, (device, price) in enumerate(prices.items())], RETARGETING_EVENTS)
+    sources = SourceTables(spark, data_dir("sf0.001")).with_table("retargeting_events", events)
+    query = "select deviceid as scode from retargeting_events where day = '{day}' and cast(price as double)"
+    stored = spark.createDataFrame([("q1", "use", f"{query} is not null", "1"), ("q2", "use", f"{query} > 20000", "1"), ("q3", "use", "select deviceid as scode from retargeting_events where price = 'N/A'", "1")],
+                                   "custom_segment string, stat string, query string, day string")
+    found = {(r.custom_segment, r.scode) for r in rules.run_query_rules(spark, sources, stored, "20240315").collect()}
+    assert found == {("q1", "a"), ("q1", "b"), ("q1", "k"), ("q2", "a"), ("q2", "k"), ("q3", "f")}
+    assert rules.validate_query_rules(spark, sources, stored, "20240315").count() == 0
