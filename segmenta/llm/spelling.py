@@ -231,7 +231,7 @@ def spelling_forms(words: DataFrame, ratio: int = 2) -> DataFrame:
     """
     if ratio < 2:
         raise ValueError("forms must be at least twice as frequent, or two words could be forms of each other")
-    words = words.select("word", "n")
+    words = saved(words.select("word", "n"), "spelling-counts")
     near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("near_n"), "near")).alias("best"))
     joined = words.join(near, "word", "left")
     has_form = -F.col("best.col1") >= ratio * F.col("n")
