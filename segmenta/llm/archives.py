@@ -36,6 +36,8 @@ RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 #: Bytes of records after which a task starts another package, and that a reader takes at once.
 PACKAGE_BYTES, RANGE_BYTES = 1 << 30, 4 << 20
 STEP = 1 << 14
+#: Compressed bytes of records that one task reads back, about.
+TASK_BYTES = 8 << 20
 #: ZIP structures: end of central directory, its ZIP64 locator and record, directory entry, local header.
 END, LOCATOR, END64, ENTRY, LOCAL = b"PK\x05\x06", b"PK\x06\x07", b"PK\x06\x06", b"PK\x01\x02", b"PK\x03\x04"
 NO_PAGE = 1 << 64
@@ -241,9 +243,11 @@ def read_packages(packages: DataFrame) -> DataFrame:
     Returns page_id, url, payload_bytes, payload_digest (base32 SHA-1), record_type, refers_to and
     payload. Revisits have no payload of their own; their size and digest are those of the full one.
     """
-    ranges = packages.select("package").mapInArrow(_ranges, "package string, start long, length long")
+    ranges = saved(packages.select("package").mapInArrow(_ranges, "package string, start long, length long"), "ranges")
+    # The rows are tiny and what they stand for is not, so Spark can't tell how many tasks they need.
+    tasks = 1 + int(ranges.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
     schema = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
-    return ranges.repartition("package", "start").mapInArrow(_read, schema)
+    return ranges.repartition(tasks, "package", "start").mapInArrow(_read, schema)
 
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
