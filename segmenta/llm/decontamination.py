@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm.codes import texts, word_table, words
-from segmenta.llm.scratch import saved
+from segmenta.llm.scratch import frugal, saved
 
 #: ASCII characters outside digits and letters separate words; letters A-Z are lower-cased.
 SEPARATORS = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
@@ -194,7 +194,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, c
     for number, block in enumerate(_blocks(benchmark, item, text)):
         if number:
             frame = saved(frame, "decontamination")
-        frame = frame.mapInArrow(_pass(hash((window, coverage, *block)), block, window, coverage), schema)
+        frame = frame.mapInArrow(frugal(_pass(hash((window, coverage, *block)), block, window, coverage)), schema)
     return frame.withColumn("items", F.array_distinct("items"))
 
 
@@ -224,7 +224,7 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, window: int = 1
     """
     found = benchmark_matches(docs, benchmark, window, coverage, text, item)
     schema = found.select("doc", "text").schema
-    cut = found.select("doc", "text", "spans").mapInArrow(_cut, schema)
+    cut = found.select("doc", "text", "spans").mapInArrow(frugal(_cut), schema)
     return cut.select(*[F.col("text").alias(c) if c == text else F.col(f"doc.`{c}`") for c in docs.columns])
 
 

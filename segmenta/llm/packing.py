@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm.codes import texts
-from segmenta.llm.scratch import small_batches
+from segmenta.llm.scratch import frugal, small_batches
 
 DIMENSIONS, BITS = 3, 16
 #: A step of -1, 0, 1 or 2 in each dimension for every pair of bytes, 21 bits apart in one number.
@@ -194,9 +194,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = 2048, end: int =
     `size`; their lengths are powers of two. Null and empty texts are just the closing id.
     """
     small_batches(docs.sparkSession)
-    keyed = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(_with_keys, "id long, text string, key long")
+    keyed = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(frugal(_with_keys), "id long, text string, key long")
     order = ["key", F.xxhash64("text"), "id"]
-    packed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text").mapInArrow(_pack(tokenizer, size, end), PIECES)
+    packed = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text").mapInArrow(frugal(_pack(tokenizer, size, end)), PIECES)
     return packed.withColumnRenamed("id", id)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.llm.codes import texts
-from segmenta.llm.scratch import small_batches
+from segmenta.llm.scratch import frugal, small_batches
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}")
 #: Words before a candidate that name a credential, and words that name a harmless reference.
@@ -69,7 +69,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def letter_sequences(docs: DataFrame, text: str = "text") -> np.ndarray:
     """How often each sequence of three letters occurs in the documents; its size is fixed by the alphabet."""
     small_batches(docs.sparkSession)
-    counts = docs.select(F.col(text).alias("text")).mapInArrow(_count, "three long, count long")
+    counts = docs.select(F.col(text).alias("text")).mapInArrow(frugal(_count), "three long, count long")
     found = counts.groupBy("three").agg(F.sum("count").alias("count")).toPandas()
     table = np.zeros(KINDS**3)
     table[found["three"].to_numpy(np.int64)] = found["count"].to_numpy()
@@ -137,7 +137,7 @@ def _find(sequences: np.ndarray):
 def find_candidates(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every candidate: row (a hash of the document), id, start and length in characters, own, features."""
     rows = docs.select(F.xxhash64(id, text).alias("row"), F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
-    return rows.mapInArrow(_find(letter_sequences(docs, text)), FINDINGS)
+    return rows.mapInArrow(frugal(_find(letter_sequences(docs, text))), FINDINGS)
 
 
 def train_forest(findings: DataFrame, label: str = "label", most_findings: int = 20_000, trees: int = 40) -> RandomForestClassificationModel | None:

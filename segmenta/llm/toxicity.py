@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmenta.llm.scratch import small_batches
+from segmenta.llm.scratch import frugal, small_batches
 
 #: Look-alikes: Cyrillic and Greek letters, then digits and signs. l, 1 and ! all become i.
 LOOKALIKES = dict(zip("авеіјкмнорсѕтухԁαβεικνορτυχ", "abeijkmhopcstyxdabeikvoptux", strict=True)) | dict(zip("013457@$!|l", "oieastasiii", strict=True))
@@ -116,7 +116,7 @@ def _measured(docs: DataFrame, lexicon: Lexicon, text: str) -> DataFrame:
     small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(f"`{text}`").alias("text"))
     schema = rows.select("doc", F.lit(0.0).alias("weight"), F.lit(0.0).alias("density")).schema
-    return rows.mapInArrow(_measure(lexicon), schema)
+    return rows.mapInArrow(frugal(_measure(lexicon)), schema)
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, most_documents: int = 20_000, most_terms: int = 5_000,
@@ -135,7 +135,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_documents: int = 20_0
     sizes = dict(rows.groupBy("toxic").count().collect())
     if not (sizes.get(0) and sizes.get(1)):
         return Lexicon({})
-    counts = rows.mapInArrow(_count_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
+    counts = rows.mapInArrow(frugal(_count_terms), "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
     tested = counts.withColumn("information", _information(F.col("toxic"), F.col("clean"), sizes[1], sizes[0]))
     tested = tested.where(F.col("toxic") * sizes[0] > F.col("clean") * sizes[1])
     best = tested.orderBy(F.desc("information"), "term").limit(most_terms).collect()
