@@ -2,9 +2,8 @@
 
 ``lookalike_audience`` scores every profiled device by how strongly its segments
 are over-represented among an audience's members (smoothed log lift) and keeps
-the best-scoring non-members, up to ``expansion`` times the audience size. The
-cut-off score comes from an approximate quantile, so no global sort or row
-limit is needed.
+the best-scoring non-members, exactly ``expansion`` times the audience size where
+there are as many.
 
 ``predict_target_segments`` learns, from devices that have stored target
 predictions, how often a device holding a persona code is predicted that code
@@ -43,6 +42,23 @@ def segment_lift_weights(held: DataFrame, seeds: DataFrame,
     return per_segment.select("segment", weight.alias("weight")).where(F.col("weight") > 0)
 
 
+def _top(scored: DataFrame, wanted: int) -> DataFrame:
+    """Exactly the ``wanted`` best-scoring rows; equal scores are put in an order by a hash of the id.
+
+    Rows are sorted over all tasks and numbered in that order within each. Only the number of rows of
+    each task comes back, which tells where the last wanted row lies.
+    """
+    order = [F.col("score").desc(), F.xxhash64("scode"), F.col("scode"), F.col("scode_type")]
+    ranked = (scored.orderBy(*order).select("*", F.spark_partition_id().alias("part"),
+                                            F.monotonically_increasing_id().alias("place")).checkpoint())
+    left = wanted
+    for task in ranked.groupBy("part").agg(F.count("*").alias("rows"), F.min("place").alias("first")).orderBy("part").collect():
+        if left <= task.rows:
+            return ranked.where(F.col("place") < task.first + left).drop("part", "place")
+        left -= task.rows
+    return ranked.drop("part", "place")
+
+
 def lookalike_audience(profiles: DataFrame, members: DataFrame, audience: str,
                        expansion: float = 1.0, smoothing: float = LIFT_SMOOTHING) -> DataFrame:
     """The audience's members plus the non-members that resemble them most.
@@ -70,8 +86,7 @@ def lookalike_audience(profiles: DataFrame, members: DataFrame, audience: str,
     elif wanted >= other_count:
         chosen = others
     else:
-        cut = others.agg(F.percentile_approx("score", 1.0 - wanted / other_count, 10_000)).first()[0]
-        chosen = others.where(F.col("score") >= cut)
+        chosen = _top(others, wanted)
     member_rows = (held.select("scode", "scode_type").distinct().join(seeds, "scode")
                    .join(scored.select("scode", "score"), "scode", "left"))
     return (member_rows.select(F.lit(audience).alias("custom_segment"), "scode", "scode_type",
