@@ -136,12 +136,15 @@ def abandoned_carts(events: DataFrame) -> DataFrame:
 def reach_plan(profiles: DataFrame, most: int = 20) -> DataFrame:
     """Up to ``most`` segments, each reaching the most profiles that those before it miss.
 
-    Ties go to the smaller code. One counting pass over the profiles for each position; only the
-    chosen segment comes back.
+    Ties go to the smaller code. Profiles with equal segment lists are counted once and go on as
+    one row. Each position is one counting pass over what is left of these; only the chosen segment
+    comes back.
     """
-    left, plan, total = profiles.select("scode", "scode_type", "day", "segment_list").checkpoint(), [], 0
+    left = profiles.groupBy("segment_list").agg(F.count(F.lit(1)).alias("devices")).checkpoint()
+    plan, total = [], 0
     for position in range(1, most + 1):
-        best = (explode_profiles(left).groupBy("segment").agg(F.count(F.lit(1)).alias("devices"))
+        best = (left.select("devices", F.explode(F.array_distinct("segment_list")).alias("segment"))
+                .groupBy("segment").agg(F.sum("devices").alias("devices"))
                 .orderBy(F.col("devices").desc(), "segment").first())
         if best is None:
             break
