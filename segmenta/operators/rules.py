@@ -23,6 +23,7 @@ from segmenta.functions.ids import classify_ids
 from segmenta.functions.joins import sized_broadcast
 from segmenta.functions.text import all_of, any_of, contains_literal
 from segmenta.operators.dictionary import exposed_codes
+from segmenta.operators.shared_scans import scan_together
 
 ACTIVE = "use"
 VALID_SIGNS = ("and", "or")
@@ -202,16 +203,18 @@ def run_query_rules(spark: SparkSession, sources, query_rules: DataFrame,
                     queries: list[tuple[str, str]] | None = None) -> DataFrame:
     """Members of day D-1 from every active stored query bound to day D-2.
 
-    Returns distinct ``(scode, custom_segment, day, scode_type)``; the type may be NULL.
+    Queries that only filter the same table share one scan of it. Returns distinct
+    ``(scode, custom_segment, day, scode_type)``; the type may be NULL.
     ``queries`` passes ``active_query_rules(query_rules)`` read earlier.
     """
     check_day(run_day)
     data_day, label = shift(run_day, -2), shift(run_day, -1)
     session = session or rule_session(spark, sources)
-    parts = [session.sql(bind_day(q, data_day))
-             .select(F.col("scode").cast("string").alias("scode"),
-                     F.lit(code).alias("custom_segment"))
-             for code, q in (queries if queries is not None else active_query_rules(query_rules))]
+    stored = queries if queries is not None else active_query_rules(query_rules)
+    parts, alone = scan_together(session, [(code, bind_day(q, data_day)) for code, q in stored])
+    parts += [session.sql(query).select(F.col("scode").cast("string").alias("scode"),
+                                        F.lit(code).alias("custom_segment"))
+              for code, query in alone]
     if not parts:
         return session.createDataFrame([], "scode string, custom_segment string, day string, "
                                            "scode_type string")
