@@ -669,18 +669,23 @@ def stream_events_ingest(spark, source_dir):
     return st.clean_table(_received(spark, source_dir, "stream-ingest"))
 
 
-def stream_high_value_buyers(spark, source_dir):
-    """Stream the events; returns high-value buyers per day."""
-    from segmenta.streaming import events as st
+def _counted(spark, source_dir, purpose):
+    """Stream the event table into fresh counts of buyers; returns the counts."""
+    from segmenta.streaming.buyers import BuyerCounts
 
-    return st.high_value_by_day(_received(spark, source_dir, "stream-high-value"))
+    counts = BuyerCounts(spark, scratch_path(spark, purpose))
+    counts.receive(_sources(spark, source_dir).path("retargeting_events"))
+    return counts
 
 
-def stream_repeat_buyers(spark, source_dir):
-    """Stream the events; returns devices with three or more purchases on a day."""
-    from segmenta.streaming import events as st
+def stream_high_value_buyers(spark, source_dir):
+    """Stream the events; returns high-value buyers per day, from counts in stream state."""
+    return _counted(spark, source_dir, "stream-high-value").high_value_buyers()
+
 
-    return st.repeat_buyers_by_day(_received(spark, source_dir, "stream-repeat"))
+def stream_repeat_buyers(spark, source_dir):
+    """Stream the events; returns devices with three or more purchases on a day, from counts in stream state."""
+    return _counted(spark, source_dir, "stream-repeat").repeat_buyers()
 
 
 def stream_purchase_summary(spark, source_dir):
