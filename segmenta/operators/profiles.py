@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import check_day, latest_days, latest_snapshot, on_day, shift
+from segmenta.functions.days import check_day, latest_snapshot, on_day, shift
 from segmenta.functions.ids import classify_ids, is_excluded_id
 from segmenta.functions.joins import broadcast_if, is_small, sized_broadcast
 from segmenta.operators.dictionary import (
@@ -124,8 +124,8 @@ SNAPSHOT_TABLES = ("persona_count", "geo_locations", "predict_segments", "predic
 
 
 def snapshot_days(sources, run_day: str) -> dict[str, str | None]:
-    """Newest day not after ``run_day`` of each snapshot source, in one job."""
-    return latest_days({name: sources.table(name) for name in SNAPSHOT_TABLES}, run_day)
+    """Newest day not after ``run_day`` of each snapshot source."""
+    return sources.newest_days(SNAPSHOT_TABLES, run_day)
 
 
 def source_pairs(sources, dictionary: DataFrame, members: DataFrame, run_day: str,

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from segmenta.functions.days import check_day, day_range, latest_day, shift
+from segmenta.functions.days import check_day, day_range, shift
 from segmenta.operators.profiles import SNAPSHOT_TABLES
 from segmenta.plans.daily import DailyPipeline
 
@@ -19,7 +19,7 @@ def _reads(pipe: DailyPipeline, table: str, late_day: str, day: str) -> bool:
     """Whether the profiles of ``day`` take rows of ``late_day`` straight from a source."""
     if table == "user_activity":
         return late_day == shift(day, -1)
-    return table in SNAPSHOT_TABLES and latest_day(pipe.sources.table(table), day) == late_day
+    return table in SNAPSHOT_TABLES and pipe.sources.newest_days([table], day)[table] == late_day
 
 
 def _correct(pipe: DailyPipeline, table: str, day: str, rows: DataFrame) -> DataFrame | None:

@@ -41,8 +41,17 @@ def rule_codes(sources: SourceTables) -> DataFrame:
 
 def first_source_day(sources: SourceTables) -> str | None:
     """Earliest day of any daily source; no profile exists before it."""
-    days = [sources.table(name).select(F.min("day").alias("d")) for name in DEVICE_SOURCES]
-    return reduce(lambda a, b: a.unionByName(b), days).agg(F.min("d")).first()[0]
+    listed = {name: sources.days(name) for name in DEVICE_SOURCES}
+    found = [days[0] for days in listed.values() if days]
+    read = [sources.table(name).select(F.min("day").alias("d")) for name, days in listed.items() if days is None]
+    if read:
+        found.append(reduce(lambda a, b: a.unionByName(b), read).agg(F.min("d")).first()[0])
+    return min((day for day in found if day), default=None)
+
+
+def newest_category_day(sources: SourceTables, day: str) -> str | None:
+    """The taxonomy snapshot that the dictionary of ``day`` is built from."""
+    return sources.newest_days(["category_info"], day)["category_info"]
 
 
 class DailyModel:
@@ -96,7 +105,7 @@ class DailyModel:
             extra = [dic.custom_entries(rule_codes(s))] if self.custom_entries else None
             built = dic.build_dictionary(self.spark, s.target_segments, s.category_info,
                                          s.admin_codes, s.brand_codes, day,
-                                         category_day=self.category_day, extra=extra)
+                                         category_day=self.category_day or newest_category_day(s, day), extra=extra)
             self._dictionaries[day] = built.persist(StorageLevel.MEMORY_AND_DISK)
         return self._dictionaries[day]
 
@@ -203,7 +212,8 @@ class DailyPipeline:
         s = self.sources
         extra = [self.custom_entries()] if custom_entries else None
         return dic.build_dictionary(self.spark, s.target_segments, s.category_info, s.admin_codes,
-                                    s.brand_codes, day, category_day=category_day, extra=extra,
+                                    s.brand_codes, day, extra=extra,
+                                    category_day=category_day or newest_category_day(s, day),
                                     overrides=self.category_names)
 
     def build_custom_members(self, run_day: str) -> DataFrame:

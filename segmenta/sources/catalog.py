@@ -11,6 +11,7 @@ visible to the catalog.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from segmenta.functions.days import check_day
@@ -30,6 +31,12 @@ def read_table(spark: SparkSession, name_or_query: str) -> DataFrame:
     return spark.table(text)
 
 
+def partition_days(spark: SparkSession, name: str) -> list[str]:
+    """Days of a table partitioned by ``day``, from the catalog alone."""
+    parts = spark.sql(f"SHOW PARTITIONS {_quote(name)}").select(F.regexp_extract("partition", r"(?:^|/)day=(\d{8})(?:/|$)", 1).alias("day"))
+    return sorted(row.day for row in parts.where("day != ''").distinct().collect())
+
+
 def ensure_table(spark: SparkSession, name: str, schema: StructType, partitions: list[str],
                  location: str | None = None, fmt: str = "parquet") -> None:
     """Create a partitioned table if it does not exist (partition columns last)."""

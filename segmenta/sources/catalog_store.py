@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day
-from segmenta.sources.catalog import ensure_table, insert_day
+from segmenta.sources.catalog import ensure_table, insert_day, partition_days
 from segmenta.sources.schemas import DICTIONARY, INPUTS, MEMBER_LISTS, MEMBERS, PROFILES
 from segmenta.sources.tables import SourceTables
 
@@ -30,8 +32,7 @@ class CatalogStore:
         return f"{self.database}.{table}"
 
     def days(self, table: str) -> list[str]:
-        parts = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
-        return sorted(row.partition.removeprefix("day=") for row in parts)
+        return partition_days(self.spark, self.name(table))
 
     def has_day(self, table: str, day: str) -> bool:
         return day in self.days(table)
@@ -60,7 +61,7 @@ class CatalogStore:
 
 
 def catalog_sources(spark: SparkSession, names: dict[str, str], others: dict[str, DataFrame] | None = None) -> SourceTables:
-    """Every source bound to a catalog table.
+    """Every source bound to a catalog table. Days of tables partitioned by ``day`` come from the catalog.
 
     names: source name to table name
     others: sources given as rows instead, such as the rows of a database query
@@ -70,4 +71,7 @@ def catalog_sources(spark: SparkSession, names: dict[str, str], others: dict[str
     if missing:
         raise ValueError(f"no table given for {', '.join(sorted(missing))}")
     tables = {name: spark.table(table) for name, table in names.items()} | others
-    return SourceTables(spark, "", overrides={name: df.select(*INPUTS[name].names) for name, df in tables.items()})
+    listings = {name: partial(partition_days, spark, table) for name, table in names.items() if name not in others
+                and any(column.isPartition and column.name == "day" for column in spark.catalog.listColumns(table))}
+    return SourceTables(spark, "", listings=listings,
+                        overrides={name: df.select(*INPUTS[name].names) for name, df in tables.items()})

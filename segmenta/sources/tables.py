@@ -9,12 +9,15 @@ or the rows of a database query. Readers are lazy: nothing is scanned until a jo
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from segmenta.functions.days import check_day, latest_days
 from segmenta.sources import fs
 from segmenta.sources.schemas import INPUTS, OPTIONAL_INPUTS
 
@@ -24,15 +27,18 @@ class SourceTables:
 
     ``overrides`` gives tables as DataFrames by name, for example
     ``{"persona_count": spark.table("dmp.persona")}``; ``root`` holds the others.
+    ``listings`` gives, for such tables, functions that list their day partitions.
     """
 
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet",
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None,
+                 listings: dict[str, Callable[[], list[str]]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
         self._given: dict[str, DataFrame] = dict(overrides or {})
         self._cache: dict[str, DataFrame] = dict(self._given)
+        self._listings = dict(listings or {})
 
     def path(self, name: str) -> str:
         single = f"{self.root}/{name}.{self.fmt}"
@@ -51,9 +57,42 @@ class SourceTables:
             return self.table(name)
         raise AttributeError(name)
 
+    def days(self, name: str) -> list[str] | None:
+        """Days of a table partitioned by day, in order, from the list of its partitions.
+
+        No data file is opened, so a delivered day counts even if its files hold no rows. None for
+        a table without such a list.
+        """
+        if name in self._given:
+            return sorted(self._listings[name]()) if name in self._listings else None
+        path = self.path(name)
+        found = [n.removeprefix("day=") for n in fs.list_names(self.spark, path) if re.fullmatch(r"day=\d{8}", n)]
+        return sorted(found) or None
+
+    def _delivered(self, name: str, day: str) -> bool:
+        """Whether a listed day has files; folders may be left empty."""
+        if name in self._given:
+            return True
+        return any(not n.startswith(("_", ".")) for n in fs.list_names(self.spark, f"{self.path(name)}/day={day}"))
+
+    def newest_days(self, names: Iterable[str], as_of: str) -> dict[str, str | None]:
+        """The greatest day not after ``as_of`` of each table, None where there is none.
+
+        Tables without a list of day partitions are read for it, all with one job.
+        """
+        found, unlisted = {}, []
+        for name in names:
+            days = self.days(name)
+            if days is None:
+                unlisted.append(name)
+            else:
+                found[name] = next((d for d in reversed(days) if d <= check_day(as_of) and self._delivered(name, d)), None)
+        return found | (latest_days({name: self.table(name) for name in unlisted}, as_of) if unlisted else {})
+
     def with_table(self, name: str, df: DataFrame) -> "SourceTables":
         """A copy with one table replaced (used for what-if runs and tests)."""
-        return SourceTables(self.spark, self.root, self.fmt, self._given | {name: df})
+        listings = {other: days for other, days in self._listings.items() if other != name}
+        return SourceTables(self.spark, self.root, self.fmt, self._given | {name: df}, listings)
 
     def in_session(self, session: SparkSession) -> "SourceTables":
         """The same tables read through another session of the same application.
@@ -65,7 +104,7 @@ class SourceTables:
             view = f"{name}_{uuid.uuid4().hex}"
             df.createGlobalTempView(view)
             moved[name] = session.table(f"{shared}.{view}")
-        return SourceTables(session, self.root, self.fmt, moved)
+        return SourceTables(session, self.root, self.fmt, moved, self._listings)
 
     def register_views(self, names=None) -> None:
         """Expose the tables under their own names to SQL in this session."""
