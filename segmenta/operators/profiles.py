@@ -175,6 +175,15 @@ def restrict_to_dictionary(pairs: DataFrame, dictionary: DataFrame) -> DataFrame
         .select("scode", "segment")
 
 
+def profile_pairs(pairs: DataFrame, dictionary: DataFrame, id_mode: str = "default",
+                  small: bool | None = None) -> DataFrame:
+    """The pairs that profiles hold: ``(segment, scode, scode_type)`` of valid ids and exposed codes."""
+    typed = (clean_pairs(pairs)
+             .withColumn("scode_type", classify_ids("scode", id_mode))
+             .where(F.col("scode_type").isin("idfa", "adid")))
+    return typed.join(_lookup(exposed_codes(dictionary), small), "segment", "left_semi")
+
+
 def build_profiles_from_pairs(pairs: DataFrame, dictionary: DataFrame, run_day: str,
                               id_mode: str = "default", small: bool | None = None) -> DataFrame:
     """Profiles of ``run_day`` from raw source pairs.
@@ -182,10 +191,7 @@ def build_profiles_from_pairs(pairs: DataFrame, dictionary: DataFrame, run_day:
     Ids are classified and filtered before the shuffle; exposed codes are kept by
     a broadcast semi-join; devices are grouped once.
     """
-    typed = (clean_pairs(pairs)
-             .withColumn("scode_type", classify_ids("scode", id_mode))
-             .where(F.col("scode_type").isin("idfa", "adid")))
-    kept = typed.join(_lookup(exposed_codes(dictionary), small), "segment", "left_semi")
+    kept = profile_pairs(pairs, dictionary, id_mode, small)
     return (kept.groupBy("scode", "scode_type")
             .agg(F.sort_array(F.collect_set("segment")).alias("segment_list"))
             .select("scode", "segment_list", F.lit(run_day).alias("day"), "scode_type"))

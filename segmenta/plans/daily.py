@@ -25,6 +25,7 @@ from segmenta.functions.joins import sized_broadcast
 from segmenta.operators import dictionary as dic
 from segmenta.operators import profiles as prof
 from segmenta.operators import rules
+from segmenta.plans.kept_sources import KeptSources
 from segmenta.sources import fs
 from segmenta.sources.catalog_store import CatalogStore
 from segmenta.sources.schemas import DEVICE_SOURCES, MEMBERS, PROFILES
@@ -166,13 +167,16 @@ class DailyPipeline:
     """The daily jobs over a ``Warehouse`` or ``CatalogStore``; each replaces one day partition.
 
     ``category_names`` (``lv4_code``, ``segment``) replaces category names in every dictionary.
+    With ``kept_sources``, profiles are built from snapshot sources kept in bucketed tables.
     """
 
     def __init__(self, spark: SparkSession, sources: SourceTables, warehouse: Warehouse | CatalogStore,
-                 id_mode: str = "default", category_names: DataFrame | None = None):
+                 id_mode: str = "default", category_names: DataFrame | None = None,
+                 kept_sources: KeptSources | None = None):
         self.spark = spark
         self.sources = sources
         self.warehouse = warehouse
+        self.kept_sources = kept_sources
         self.id_mode = id_mode
         self.category_names = category_names
         self._rule_session: SparkSession | None = None
@@ -248,6 +252,8 @@ class DailyPipeline:
         """The profiles of ``day``, not written yet."""
         dictionary = self.warehouse.read_day("dictionary", day)
         members = self.warehouse.read_day("members", shift(day, -1))
+        if self.kept_sources is not None:
+            return self.kept_sources.profiles(self.sources, dictionary, members, day, self.id_mode)
         return prof.build_profiles(self.sources, dictionary, members, day, self.id_mode)
 
     def build_member_lists(self, run_day: str) -> DataFrame:

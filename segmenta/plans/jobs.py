@@ -306,6 +306,21 @@ def run_days_from_catalog(spark, source_dir, first="20240313", last="20240315",
     return pipe.backfill(first, last)
 
 
+def refresh_profiles(spark, source_dir, day=RUN_DAY, buckets=16):
+    """Run D-1 and D with snapshot sources kept in bucketed tables; the profiles of D.
+
+    Only sources that have changed since D-1 are grouped by device again.
+    """
+    from segmenta.plans.kept_sources import KeptSources
+
+    database, folder = f"segmenta_{uuid.uuid4().hex[:12]}", scratch_path(spark, "kept")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{folder}'")
+    pipe = _pipeline(spark, source_dir, "refresh")
+    pipe.kept_sources = KeptSources(spark, database, folder, buckets)
+    pipe.backfill(shift(day, -1), day)
+    return pipe.warehouse.read_day("profiles", day)
+
+
 def profile_history(spark, source_dir, first="20240309", last="20240315"):
     """From which day to which day each device held each segment, over a range of days."""
     from segmenta.operators import history
