@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmenta.functions.days import check_day, day_range, shift
-from segmenta.functions.joins import sized_broadcast
+from segmenta.functions.joins import released_lookups, sized_broadcast
 from segmenta.operators import dictionary as dic
 from segmenta.operators import profiles as prof
 from segmenta.operators import rules
@@ -266,10 +266,12 @@ class DailyPipeline:
     def run_day(self, day: str) -> DataFrame:
         """Dictionary (with rule codes), members of D-1, then profiles of D, in order."""
         check_day(day)
+        self._rule_inputs()  # kept for all days, so not among the lookups freed with this one
         self.warehouse.mark_started(day)
-        self.build_dictionary(day, custom_entries=True)
-        self.build_custom_members(day)
-        result = self.build_profiles(day)
+        with released_lookups():
+            self.build_dictionary(day, custom_entries=True)
+            self.build_custom_members(day)
+            result = self.build_profiles(day)
         self.warehouse.mark_done(day)
         return result
 
