@@ -25,7 +25,7 @@ from segmenta.llm.scratch import frugal, small_batches
 #: Look-alikes: Cyrillic and Greek letters, then digits and signs. l, 1 and ! all become i.
 LOOKALIKES = dict(zip("авеіјкмнорсѕтухԁαβεικνορτυχ", "abeijkmhopcstyxdabeikvoptux", strict=True)) | dict(zip("013457@$!|l", "oieastasiii", strict=True))
 FOLD = str.maketrans(dict.fromkeys("\t\n\v\f\r\"#%&'()*+,-./:;<=>?[\\]^_`{}~ ", " ") | LOOKALIKES)
-#: Phrases in which a term says nothing about anyone.
+#: Phrases in which a term says nothing about anyone. Others are learned from the labels.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "take out the trash", "clown fish", "circus clown", "pond scum")
 SHORTEST, LONGEST = 3, 8
 
@@ -78,11 +78,41 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in counts)], ["term", "clean", "toxic"])
 
 
-def _information(toxic: Column, clean: Column, all_toxic: int, all_clean: int) -> Column:
-    """How surprising the term's split is if it had nothing to do with the label (log likelihood ratio)."""
-    share, n = all_toxic / (all_toxic + all_clean), toxic + clean
+def _count_phrases(shares: dict[str, float]):
+    """Documents with each pair of neighbouring words of which one begins with a term, and the term's share of toxic documents."""
 
-    def part(count: Column, expected: float) -> Column:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter(), Counter()
+            for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist(), strict=True):
+                words = fold(text or "").split()
+                hits = [max((shares.get(w[:n], 0.0) for n in range(SHORTEST, LONGEST + 1))) for w in words]
+                pairs = zip(words, words[1:], hits, hits[1:], strict=False)
+                counts[toxic].update({(f"{a} {b}", max(x, y)) for a, b, x, y in pairs if x or y})
+            found = list(counts[0].keys() | counts[1].keys())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64()), *(pa.array([c[f] for f in found], pa.int64()) for c in counts)],
+                ["phrase", "share", "clean", "toxic"])
+
+    return count
+
+
+def _learn_exceptions(rows: DataFrame, shares: dict[str, float], all_toxic: int, all_clean: int, most: int) -> tuple[str, ...]:
+    """Phrases no more toxic than any text, too clean to expect even one like it by chance given the term in it."""
+    counts = rows.mapInArrow(frugal(_count_phrases(shares)), "phrase string, share double, clean long, toxic long")
+    counts = counts.groupBy("phrase", "share").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    surprise = _information(F.col("toxic"), F.col("clean"), F.col("share"))
+    harmless = F.col("toxic") * all_clean <= F.col("clean") * all_toxic
+    least = math.log(max(2, counts.count()))
+    found = counts.where(harmless & (surprise > least)).orderBy(F.desc(surprise), "phrase").limit(most)
+    return tuple(row.phrase for row in found.collect())
+
+
+def _information(toxic: Column, clean: Column, share: Column) -> Column:
+    """How surprising a split is where `share` of all documents should be toxic (log likelihood ratio)."""
+    n = toxic + clean
+
+    def part(count: Column, expected: Column) -> Column:
         return F.when(count > 0, count * F.log(count / (n * expected))).otherwise(0.0)
 
     return part(toxic, share) + part(clean, 1 - share)
@@ -126,8 +156,11 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_documents: int = 20_0
     labels: `id` and `toxic` (0 or 1); of several labels for one document the highest counts
     most_documents: labelled documents used; beyond it, those with the smallest hashes of their ids
 
+    most_terms: most terms, and most exception phrases, that are learned
+
     A term is kept if its split between toxic and clean documents is too uneven to expect even one
-    like it among all terms by chance. Without labels, or with one kind only, no term is learned.
+    like it among all terms by chance. Two neighbouring words become an exception phrase in the same
+    way, if documents with them are clean although a term is among them. Repeated rows count each. Without labels, or with one kind only, no term is learned.
     """
     known = labels.where(F.col(toxic).isNotNull() & F.col(id).isNotNull()).groupBy(F.col(id).alias("id")).agg(F.max(toxic).cast("int").alias("toxic"))
     sample = F.broadcast(known.orderBy(F.xxhash64("id"), "id").limit(most_documents))
@@ -136,17 +169,19 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most_documents: int = 20_0
     if not (sizes.get(0) and sizes.get(1)):
         return Lexicon({})
     counts = rows.mapInArrow(frugal(_count_terms), "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).where("toxic >= 3")
-    tested = counts.withColumn("information", _information(F.col("toxic"), F.col("clean"), sizes[1], sizes[0]))
+    tested = counts.withColumn("information", _information(F.col("toxic"), F.col("clean"), F.lit(sizes[1] / (sizes[0] + sizes[1]))))
     tested = tested.where(F.col("toxic") * sizes[0] > F.col("clean") * sizes[1])
     best = tested.orderBy(F.desc("information"), "term").limit(most_terms).collect()
-    least, terms = math.log(max(2, tested.count())), {}
+    least, terms, shares = math.log(max(2, tested.count())), {}, {}
     for row in sorted(best, key=lambda r: (-r.information, -len(r.term), r.term)):
         # Of terms that begin one another the most telling stays, and of equals the longest.
         if row.information > least and not any(t.startswith(row.term) or row.term.startswith(t) for t in terms):
             terms[row.term] = math.log((row.toxic + 0.5) / (sizes[1] + 1)) - math.log((row.clean + 0.5) / (sizes[0] + 1))
-    lexicon = Lexicon(terms)
+            shares[row.term] = (row.toxic + 0.5) / (row.toxic + row.clean + 1)
+    exceptions = EXCEPTIONS + _learn_exceptions(rows, shares, sizes[1], sizes[0], most_terms) if terms else EXCEPTIONS
+    lexicon = Lexicon(terms, exceptions)
     found = _measured(rows, lexicon, "text").select("weight", "density", "doc.toxic").toPandas()
-    return Lexicon(terms, EXCEPTIONS, _fit(found[["weight", "density"]].to_numpy(), found["toxic"].to_numpy()))
+    return Lexicon(terms, exceptions, _fit(found[["weight", "density"]].to_numpy(), found["toxic"].to_numpy()))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:

@@ -34,6 +34,20 @@ def test_scores_of_odd_texts(spark):
     assert kept.columns == docs.columns and sorted(map(str, (r.doc_id for r in kept.collect()))) == ["2", "4", "5", "None"]
 
 
+def test_exception_phrases_are_learned(spark):
+    """The texts are made up for the test: a word that is an insult but for one phrase, in another language."""
+    fillers = ["heute", "morgen", "gestern", "vielleicht", "immer", "niemals", "selten"]
+    rows = [(i, f"{fillers[i % 7]} du esel {fillers[i % 5]}", 1) for i in range(200)]
+    rows += [(1000 + i, f"{fillers[i % 7]} stand der graue esel am zaun {fillers[i % 5]}", 0) for i in range(40)]
+    rows += [(2000 + i, f"{fillers[i % 7]} schien die sonne {fillers[i % 5]}", 0) for i in range(2000)]
+    table = spark.createDataFrame(rows, DOCS + ", toxic int")
+    lexicon = learn_lexicon(table.drop("toxic"), table.drop("text"))
+    assert fold("graue esel").strip() in lexicon.exceptions and fold("du esel").strip() not in lexicon.exceptions
+    new = spark.createDataFrame([(1, "du esel"), (2, "der graue esel frisst")], DOCS)
+    scores = {r.doc.doc_id: r.score for r in score_toxicity(new, lexicon).collect()}
+    assert scores[1] > 0.5 > scores[2]
+
+
 def test_without_labels(spark):
     docs, labels = spark.createDataFrame([(1, "a b")], DOCS), spark.createDataFrame([], "doc_id long, toxic int")
     assert learn_lexicon(docs, labels) == Lexicon({})
