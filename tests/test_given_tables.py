@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from segmenta.operators import rules
 from segmenta.plans.daily import DailyPipeline
 from segmenta.sources import SourceTables
-from segmenta.sources.schemas import INPUTS
+from segmenta.sources.schemas import DEVICE_SOURCES, INPUTS
 from segmenta.sources.warehouse import Warehouse
 from shared import data_dir
 
@@ -41,3 +41,22 @@ def test_category_names_reach_the_daily_dictionary(spark, tmp_path):
     names = spark.createDataFrame([(code, "a better name")], "lv4_code string, segment string")
     built = DailyPipeline(spark, sources, Warehouse(spark, str(tmp_path)), category_names=names).build_dictionary("20240315")
     assert {r.old_code for r in built.where("segment = 'a better name'").collect()} == {code}
+
+
+def test_a_range_of_days_reads_each_day_from_its_own_files(spark, tmp_path, monkeypatch):
+    files = SourceTables(spark, data_dir("sf0.001"))
+    pipe = DailyPipeline(spark, files, Warehouse(spark, str(tmp_path / "days")))
+    read = []
+    monkeypatch.setattr(pipe, "run_day", lambda day: read.append((day, pipe.sources)))
+    pipe.backfill("20240313", "20240315")
+    assert pipe.sources is files and [day for day, _ in read] == ["20240313", "20240314", "20240315"]
+    for name in DEVICE_SOURCES:
+        split, whole = read[0][1].table(name), files.table(name)
+        assert split.schema == whole.schema
+        # Maps can't be compared, their text can.
+        text = [F.col(c).cast("string") for c in whole.columns]
+        assert split.select(*text).exceptAll(whole.select(*text)).isEmpty() and split.count() == whole.count()
+        day = files.newest_days([name], "20240315")[name]
+        assert read[0][1].newest_days([name], "20240315") == {name: day}
+        plan = split.where(F.col("day") == day)._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(day" in plan

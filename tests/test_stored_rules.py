@@ -117,3 +117,16 @@ def test_stored_queries_read_only_numbers_as_numbers(spark, tmp_path):
     found = {(r.custom_segment, r.scode) for r in rules.run_query_rules(spark, sources, stored, "20240315").collect()}
     assert found == {("q1", "a"), ("q1", "b"), ("q1", "k"), ("q2", "a"), ("q2", "k"), ("q3", "f")}
     assert rules.validate_query_rules(spark, sources, stored, "20240315").count() == 0
+
+
+def test_a_query_stored_under_several_codes_runs_once(spark):
+    sources = SourceTables(spark, data_dir("sf0.001"))
+    query = "select deviceid as scode from retargeting_events where day = '{day}' group by deviceid having count(*) >= "
+    queries = [("q1", query + "2"), ("q2", query + "2"), ("q3", query + "2"), ("q1", query + "1")]
+    members = rules.run_query_rules(spark, sources, None, "20240315", queries=queries)
+    assert members._jdf.queryExecution().executedPlan().toString().count("FileScan") == 2
+    counts = sources.retargeting_events.where("day = '20240313'").groupBy("deviceid").count().collect()
+    twice = {r.deviceid for r in counts if r["count"] >= 2}
+    expected = {(code, device) for code in ("q2", "q3") for device in twice} | {("q1", r.deviceid) for r in counts}
+    found = [(r.custom_segment, r.scode) for r in members.collect()]
+    assert twice and set(found) == expected and len(found) == len(expected)
