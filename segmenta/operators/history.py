@@ -6,6 +6,7 @@ Only open spans are compared with the profiles of a new day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,20 +27,31 @@ def add_day(store: Warehouse, profiles: DataFrame, day: str) -> None:
         if day not in stored:
             raise ValueError(f"{day} lies before {stored[-1]}, the newest day of the history")
         return
-    held = profiles.select("scode", F.explode("segment_list").alias("segment")).distinct()
     before = max((d for d in stored if d < day), default=None)
-    if before is None:
-        store.write_day(held.withColumn("first_day", F.lit(day)), OPEN, day)
-        return
-    spans = store.read_day(OPEN, before).drop("day")
-    if before == shift(day, -1):
-        ended = spans.join(held, ["scode", "segment"], "left_anti")
-        held = held.join(spans, ["scode", "segment"], "left")
-    else:
-        ended, held = spans, held.withColumn("first_day", F.lit(None).cast("string"))
-    # Open spans go last: their day shows that both tables are complete.
-    store.write_day(ended, CLOSED, before)
-    store.write_day(held.withColumn("first_day", F.coalesce("first_day", F.lit(day))), OPEN, day)
+    spans = store.read_day(OPEN, before or "")  # empty on the first day
+    followed = follow_spans(spans, profiles, day, unbroken=before == shift(day, -1)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # Open spans go last: their day shows that both tables are complete.
+        if before is not None:
+            store.write_day(followed.where("ended").withColumnRenamed("old_day", "first_day"), CLOSED, before)
+        store.write_day(followed.where("new_day is not null").withColumnRenamed("new_day", "first_day"), OPEN, day)
+    finally:
+        followed.unpersist()
+
+
+def follow_spans(spans: DataFrame, profiles: DataFrame, day: str, unbroken: bool = True) -> DataFrame:
+    """What becomes of open ``spans`` with the profiles of ``day``, in one shuffle of both.
+
+    One row per device and segment: ``old_day``, when an open span began; ``ended``, whether it ends
+    before ``day``; and ``new_day``, when the span began that is open on ``day``, NULL if none is.
+    unbroken: whether the spans were open on the day before; if not, all of them end
+    """
+    held = profiles.select("scode", F.explode("segment_list").alias("segment"), F.lit(None).cast("string").alias("old_day"), F.lit(True).alias("held"))
+    open_before = spans.select("scode", "segment", F.col("first_day").alias("old_day"), F.lit(False).alias("held"))
+    both = open_before.unionByName(held).groupBy("scode", "segment").agg(F.max("old_day").alias("old_day"), F.max("held").alias("held"))
+    goes_on = F.col("held") & F.lit(unbroken)
+    began = F.when(goes_on, F.coalesce("old_day", F.lit(day))).when(F.col("held"), F.lit(day))
+    return both.select("scode", "segment", "old_day", (F.col("old_day").isNotNull() & ~goes_on).alias("ended"), began.alias("new_day"))
 
 
 def profile_history(store: Warehouse) -> DataFrame:

@@ -90,6 +90,13 @@ def _profiles(spark, held: dict[str, list[str]], day: str):
     return spark.createDataFrame([(scode, codes, day, "adid") for scode, codes in held.items()], PROFILES)
 
 
+def test_a_day_of_history_takes_one_shuffle(spark, tmp_path):
+    spans = spark.createDataFrame([("d", "a", "20240301"), ("d", "b", "20240302")], "scode string, segment string, first_day string")
+    found = history.follow_spans(spans, _profiles(spark, {"d": ["b", "c"]}, "20240303"), "20240303")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert {tuple(row)[1:] for row in found.collect()} == {("a", "20240301", True, None), ("b", "20240302", False, "20240302"), ("c", None, False, "20240303")}
+
+
 def test_history_spans(spark, tmp_path):
     """Made-up profiles over a month's end, with a device that pauses, a day without profiles and one left out."""
     days = {"20240228": {"a": ["1", "2"], "b": ["1"]}, "20240229": {"a": ["2", "2"], "c": []}, "20240301": {"a": ["1", "2"], "b": ["1"]},
