@@ -26,7 +26,8 @@ def kept(spark, tmp_path):
 
 
 def _tables(kept) -> set[str]:
-    return {table.name for table in kept.spark.catalog.listTables(kept.database)}
+    # Temporary views of the session are listed with the tables of every database.
+    return {table.name for table in kept.spark.catalog.listTables(kept.database) if not table.isTemporary}
 
 
 def _plan(df) -> str:
