@@ -26,8 +26,10 @@ DIMENSIONS, BITS = 3, 16
 STEPS = (np.random.default_rng(9).integers(0, 4, (65536, DIMENSIONS)) << (21 * np.arange(DIMENSIONS))).sum(1)
 #: Pairs summed at once, so that a sum stays within its 21 bits.
 STRIDE = 1 << 18
-#: Words whose ids a worker remembers, about 60 MB.
-REMEMBERED = 300_000
+#: A worker remembers the ids of up to twice as many words, at about 750 bytes each.
+REMEMBERED = 50_000
+#: Pieces handed on at once, at most 8 KB each.
+HANDED = 500
 PIECES = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -81,17 +83,23 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class WordIds(dict):
-    """Token ids of words, as bytes. The tokenizer drops white space, so words are encoded on their own."""
+    """Token ids of words, as bytes. The tokenizer drops white space, so words are encoded on their own.
+
+    When it is full, words that were not asked for since it was full before are forgotten.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.older = Tokenizer.from_file(path), {}
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        if word in self.older:
+            ids = self.older.pop(word)
+        elif word[-1:] in (".", ",") and word[:-1].isalpha():
             ids = self[word[:-1]] + self._encode(word[-1])
         elif word.isascii() and word.isalpha() and not word.islower():
             ids = self[word.lower()]
@@ -172,7 +180,7 @@ def _pack(tokenizer: str, size: int, end: int):
                 if text != last:  # copies are neighbours on the curve
                     last, ids = text, cache.of(text) + closing
                 packer.add(doc, ids)
-                if len(packer.pieces) >= 2000:
+                if len(packer.pieces) >= HANDED:
                     yield _batch(packer.pieces)
                     packer.pieces = []
         packer.finish()
